@@ -19,7 +19,11 @@ from stockpilot.functions.numbers import (
 )
 from stockpilot.functions.text import clean_text, product_key, trim_ws
 
-ORDER_TEXT_OUT = ("company", "stage", "category", "seller", "customer", "order_id", "project")
+ORDER_TEXT_COLUMNS_IN = (
+    "company", "stage", "order_date", "category", "seller", "customer", "order_id", "project",
+    "description", "note", "qty", "on_hand", "on_hand_1", "pending_total", "inbound", "bottles",
+    "fill_flag", "qty_sold",
+)
 
 CLEAN_ORDER_COLUMNS = (
     "row_seq", "company", "stage", "order_date", "order_date_text", "category", "seller",
@@ -50,41 +54,47 @@ def _opt(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def clean_order_columns(raw: DataFrame) -> DataFrame:
-    """Typed order lines from raw text cells, before the zero-quantity drop."""
-    def c(name: str) -> Column:
-        return _opt(raw, name)
+def clean_order_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order lines from raw text cells, before the zero-quantity drop.
 
-    description = clean_description(c("description"))
-    return raw.select(
+    Two projections: cells are trimmed once, then parsed from the trimmed
+    text.  Spark keeps the projections apart where merging them would
+    repeat the expensive text work, which also keeps the generated code
+    small."""
+    texts = [*ORDER_TEXT_COLUMNS_IN]
+    trimmed = raw.select(
         F.col("row_seq").cast("long").alias("row_seq"),
-        clean_text(c("company")).alias("company"),
-        clean_text(c("stage")).alias("stage"),
-        parse_order_date(c("order_date")).alias("order_date"),
-        order_date_text(c("order_date")).alias("order_date_text"),
-        clean_text(c("category")).alias("category"),
-        clean_text(c("seller")).alias("seller"),
-        clean_text(c("customer")).alias("customer"),
-        clean_text(c("order_id")).alias("order_id"),
-        clean_text(c("project")).alias("project"),
-        description.alias("description"),
-        product_key(description).alias("sku_key"),
-        clean_text(c("note")).alias("note"),
-        quantity(c("qty")).alias("qty"),
-        balance_with_fallback(c("on_hand"), c("on_hand_1")).alias("line_on_hand"),
-        amount_or_zero_if_missing(c("pending_total")).alias("line_pending_total"),
-        amount(c("inbound")).alias("line_inbound"),
-        amount_or_zero_if_missing(c("bottles")).alias("line_bottles"),
-        clean_text(c("fill_flag")).alias("fill_flag"),
-        amount(c("qty_sold")).alias("line_sales"),
+        *[clean_text(_opt(raw, n)).alias(n) for n in texts], *keep,
+    ).withColumn("description", trim_ws(F.regexp_replace(F.col("description"), "¿+", "")))
+    parsed = trimmed.select(
+        "*",
+        parse_order_date(F.col("order_date")).alias("_date"),
+        product_key(F.col("description")).alias("sku_key"),
+        quantity(F.col("qty")).alias("_qty"),
+    )
+    return parsed.select(
+        "row_seq", "company", "stage",
+        F.col("_date").alias("order_date"),
+        F.coalesce(F.date_format(F.col("_date"), "dd/MM/yyyy"), F.col("order_date"))
+        .alias("order_date_text"),
+        "category", "seller", "customer", "order_id", "project", "description", "sku_key", "note",
+        F.col("_qty").alias("qty"),
+        balance_with_fallback(F.col("on_hand"), F.col("on_hand_1")).alias("line_on_hand"),
+        amount_or_zero_if_missing(F.col("pending_total")).alias("line_pending_total"),
+        amount(F.col("inbound")).alias("line_inbound"),
+        amount_or_zero_if_missing(F.col("bottles")).alias("line_bottles"),
+        "fill_flag",
+        amount(F.col("qty_sold")).alias("line_sales"),
+        *keep,
     )
 
 
-def load_order_lines(raw: DataFrame) -> DataFrame:
+def load_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean pending order lines: one row per raw row whose quantity parses
     to non-zero (subtotal rows and blanks drop; negative returns stay;
-    repeated rows stay separate)."""
-    return clean_order_columns(raw).where(F.col("qty") != 0)
+    repeated rows stay separate).  `keep` names raw columns passed through
+    unchanged (such as the export stamp)."""
+    return clean_order_columns(raw, keep).where(F.col("qty") != 0)
 
 
 def cleanse_numbers(raw: DataFrame) -> DataFrame:

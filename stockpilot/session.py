@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed
@@ -31,13 +32,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The session's checkpoint folder; sets `fallback` (or a new local
-    temporary folder, for tests and single-machine runs) only when unset."""
+    """The session's checkpoint folder; sets `fallback` (or, in local mode
+    only, a new temporary folder for tests and single-machine runs) when
+    none is configured.  A cluster session without one is an error: a
+    machine-local folder would not survive the loss of an executor."""
     existing = checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not fallback and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for cluster runs")
     path = fallback or tempfile.mkdtemp(prefix="stockpilot-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
@@ -51,11 +56,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark `df` for broadcast only after counting it: at most `max_rows`
+    rows are replicated to every executor.  Larger inputs stay a normal
+    shuffle join, where adaptive execution can still split skewed keys."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stockpilot",
                   driver_memory: str = "8g") -> SparkSession:
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
