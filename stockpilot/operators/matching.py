@@ -5,19 +5,20 @@ Matching is decided once per distinct product key, never per line: the key
 set is small next to the lines and free of the line-level skew.  The result
 is a key map (sku_key -> stock_key) joined back to the lines.
 
-Fuzzy candidates come from two equi-joins instead of all pairs:
-
-* equal token-sorted forms (the only way very short keys can match), and
-* a shared token in the prefixes of both keys' bigram sets, rare bigrams
-  first (prefix filtering, Chaudhuri, Ganti and Kaushik, ICDE 2006).
-
-With L the LCS and n the summed length, a score >= t needs L >= t*n/200;
-each unmatched character destroys at most two bigrams of one side and one
-adjacency of the other, so the keys share at least 3L - n - 1 bigrams
-(with multiplicity).  That lower bound, taken at the shortest admissible
-partner length, sets each key's prefix size, so the filter never drops a
-pair that can reach the threshold.  A length band and Spark's bounded
-Levenshtein then cut the candidates further before the exact LCS runs.
+Fuzzy candidates come from an equi-join on character tokens instead of all
+pairs.  A key's tokens are its characters numbered by occurrence ("a#1",
+"a#2", ...), so two keys share exactly sum_c min(count_a(c), count_b(c))
+tokens, an upper bound on their LCS.  A score >= t needs L >= t*n/200
+(n the summed length), hence that many shared tokens: a set-overlap join,
+solved by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) with
+tokens in global order of rarity.  Each key contributes only its rarest
+tokens, as many as the overlap bound at the shortest admissible partner
+length requires, and a pair is kept only at its first common token and
+only when the tokens after it can still reach the bound (the positional
+filter of Xiao et al., WWW 2008).  So every pair is emitted at most once
+and the filter never drops a pair that can reach the threshold.  The full
+token overlap, the length band and Spark's bounded Levenshtein then cut the
+candidates further before the exact LCS runs.
 """
 
 from __future__ import annotations
@@ -40,48 +41,59 @@ STOCK_LABEL_COLUMNS = ("brand", "model", "family")
 KEY_MATCH_SCHEMA = "order_key string, stock_key string, score double"
 
 
+def _min_overlap(n: Column, threshold: float) -> Column:
+    """Fewest shared characters (the LCS bound) a pair of summed length
+    `n` needs to reach the threshold."""
+    return F.ceil(n * F.lit(threshold / 200.0) - F.lit(1e-9))
+
+
 def _min_partner_len(length: Column, threshold: float) -> Column:
     """Shortest partner length that can still reach the threshold."""
     ratio = threshold / (200.0 - threshold)
     return F.ceil(length * F.lit(ratio) - F.lit(1e-9))
 
 
-def _min_shared_bigrams(length: Column, threshold: float) -> Column:
-    """Lower bound on shared bigrams with any admissible partner, or 0 when
-    the bound says nothing."""
-    n_min = length + _min_partner_len(length, threshold)
-    bound = F.lit(3.0 * threshold / 200.0 - 1.0) * n_min - F.lit(1.0)
-    return F.greatest(F.ceil(bound - F.lit(1e-9)), F.lit(0))
-
-
 def _forms(keys: DataFrame, key_col: str) -> DataFrame:
     return keys.select(F.col(key_col).alias("key"), token_sorted(F.col(key_col)).alias("form"))
 
 
-def _bigram_tokens(forms: DataFrame) -> DataFrame:
-    """(form, gram, occ): each bigram occurrence of a form, numbered so the
-    multiset of bigrams becomes a set."""
-    bigrams = F.when(
-        F.length("form") >= 2,
-        F.transform(F.sequence(F.lit(1), F.length("form") - 1),
-                    lambda i: F.substring(F.col("form"), i, 2)),
-    ).otherwise(F.array().cast("array<string>"))
-    grams = forms.select("form", F.posexplode(bigrams).alias("pos", "gram"))
-    w = Window.partitionBy("form", "gram").orderBy("pos")
-    return grams.withColumn("occ", F.row_number().over(w)).select("form", "gram", "occ")
-
-
-def _prefix_tokens(forms: DataFrame, tokens: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """Each form's prefix: its rarest bigram tokens, as many as the bound
-    on shared bigrams requires (all of them when the bound is 0)."""
-    ranked = (tokens.join(freq, ["gram", "occ"])
+def _char_tokens(forms: DataFrame) -> DataFrame:
+    """(form, tid): each character of a form, numbered by occurrence so the
+    multiset of characters becomes a set.  The token id packs the
+    character's UTF-8 bytes and its occurrence number into one long, so
+    equal tokens have equal ids on every executor without a lookup."""
+    chars = forms.select("form", F.posexplode(F.split(F.col("form"), "")).alias("pos", "ch"))
+    chars = chars.where(F.length("ch") > 0)
+    w = Window.partitionBy("form", "ch").orderBy("pos")
+    code = F.conv(F.hex("ch"), 16, 10).cast("long")
+    return chars.select("form", (code * F.lit(1 << 31) + F.row_number().over(w)).alias("tid"))
+
+
+def _ordered_tokens(forms: DataFrame, threshold: float) -> DataFrame:
+    """Per form: its length, all token ids in global order (rarest first,
+    ties by id) and the length of the prefix that must share a token with
+    any partner reaching the threshold."""
+    tokens = _char_tokens(forms)
+    freq = tokens.groupBy("tid").agg(F.count(F.lit(1)).alias("df"))
+    ranked = (tokens.join(freq, "tid")
               .groupBy("form")
-              .agg(F.array_sort(F.collect_list(F.struct("df", "gram", "occ"))).alias("toks")))
+              .agg(F.array_sort(F.collect_list(F.struct("df", "tid"))).alias("toks")))
+    length = F.length("form")
+    need = _min_overlap(length + _min_partner_len(length, threshold), threshold)
     size = F.size("toks")
-    keep = size - _min_shared_bigrams(F.length("form"), threshold) + 1
-    keep = F.least(F.greatest(keep, F.lit(0)), size)
-    pref = ranked.select("form", F.explode(F.slice("toks", F.lit(1), keep)).alias("t"))
-    return pref.select("form", F.col("t.gram").alias("gram"), F.col("t.occ").alias("occ"))
+    keep = F.least(F.greatest(size - need + 1, F.lit(0)), size)
+    return ranked.select("form", length.alias("len"),
+                         F.transform("toks", lambda t: t["tid"]).alias("toks"), keep.alias("plen"))
+
+
+def _prefix_rows(side: DataFrame, ordered: DataFrame, tag: str) -> DataFrame:
+    """One row per prefix token of each form of `side`, with its position
+    in the form's order and the form's full token list."""
+    rows = side.select("form").distinct().join(ordered, "form")
+    rows = rows.select("form", "len", "toks",
+                       F.posexplode(F.slice("toks", F.lit(1), F.col("plen"))).alias("pos", "tid"))
+    return rows.select(F.col("form").alias(f"{tag}form"), F.col("len").alias(f"{tag}len"),
+                       F.col("toks").alias(f"{tag}toks"), F.col("pos").alias(f"{tag}pos"), "tid")
 
 
 def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float,
@@ -91,18 +103,21 @@ def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float,
     missing pairs, never adding false ones (they are scored later)."""
     pt = threshold if prefix_threshold is None else prefix_threshold
     forms = left.select("form").union(right.select("form")).distinct()
-    tokens = _bigram_tokens(forms)
-    freq = tokens.groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df"))
-    prefixes = _prefix_tokens(forms, tokens, freq, pt)
-    lp = left.select("form").distinct().join(prefixes, "form").select(
-        F.col("form").alias("lform"), "gram", "occ")
-    rp = right.select("form").distinct().join(prefixes, "form").select(
-        F.col("form").alias("rform"), "gram", "occ")
-    by_prefix = lp.join(rp, ["gram", "occ"]).select("lform", "rform")
-    same = left.select(F.col("form").alias("lform")).distinct().join(
-        right.select(F.col("form").alias("rform")).distinct(),
-        F.col("lform") == F.col("rform"))
-    return by_prefix.union(same).distinct()
+    ordered = _ordered_tokens(forms, pt)
+    lp = _prefix_rows(left, ordered, "l")
+    rp = _prefix_rows(right, ordered, "r")
+    la, lb = F.col("llen"), F.col("rlen")
+    need = _min_overlap(la + lb, threshold)
+    ratio = (200.0 - threshold) / threshold
+    band = (F.least(la, lb) * F.lit(ratio) + F.lit(1e-9)) >= F.greatest(la, lb)
+    # Tokens from the first common one on bound what the pair can share.
+    room = F.lit(1) + F.least(F.size("ltoks") - F.col("lpos") - 1,
+                              F.size("rtoks") - F.col("rpos") - 1)
+    first_common = F.size(F.array_intersect(F.slice("ltoks", F.lit(1), F.col("lpos")),
+                                            F.slice("rtoks", F.lit(1), F.col("rpos")))) == 0
+    pairs = lp.join(rp, "tid").where(band & (room >= need)).where(first_common)
+    overlap_ok = F.size(F.array_intersect("ltoks", "rtoks")) >= need
+    return pairs.where(overlap_ok).select("lform", "rform")
 
 
 def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
