@@ -49,10 +49,13 @@ def col_or_lit(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITESPACE = "".join(WHITESPACE_CHARS)
+
+
 def trim_ws(c: Column | str) -> Column:
-    """Trim any Unicode white space at both ends (Spark's trim only strips
-    the ASCII space)."""
-    return F.regexp_replace(col_or_lit(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Trim any Unicode white space at both ends (Spark's one-argument trim
+    only strips the ASCII space, so the whole set is passed)."""
+    return F.trim(col_or_lit(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -72,9 +75,9 @@ def product_key(c: Column | str) -> Column:
     (deleting after collapsing can leave two adjacent spaces, as intended).
     Null gives ''."""
     x = F.lower(strip_accents(F.coalesce(col_or_lit(c), F.lit(""))))
-    x = trim_ws(x)
-    x = F.regexp_replace(x, f"{WS_CLASS}+", " ")
-    return F.regexp_replace(x, "[¿?]+", "")
+    x = F.trim(F.translate(x, WHITESPACE, " " * len(WHITESPACE)), F.lit(" "))
+    x = F.regexp_replace(x, "  +", " ")
+    return F.translate(x, "¿?", "")
 
 
 def token_sorted(c: Column | str) -> Column:

@@ -68,9 +68,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Exports whose rows feed per-row text cleaning; the others are small
+# reference tables.
+ROW_EXPORTS = ("order_lines", "order_csv_lines", "stock_snapshots")
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the scan yields
+    fewer splits than cores (a small export written as one Parquet row
+    group is read by a single task).  Large inputs already split into many
+    tasks and pass through unchanged, so no shuffle is added at scale."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed export with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_rows(df) if name in ROW_EXPORTS else df
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
