@@ -92,3 +92,24 @@ def search_blob(*cols: Column | str) -> Column:
     """Fields joined by single spaces and lower-cased, so a search term may
     span two adjacent fields; accents are kept."""
     return F.lower(F.concat_ws(" ", *[F.coalesce(col_or_lit(c).cast("string"), F.lit("")) for c in cols]))
+
+
+# ---------------------------------------------------------------- SQL text
+# The same cleaning rules as DuckDB expressions, for reference SQL that
+# states a job's result independently of Spark.
+
+SQL_WHITESPACE = " || ".join(f"chr({ord(c)})" for c in WHITESPACE_CHARS)
+
+
+def sql_clean_text(expr: str) -> str:
+    """DuckDB form of `clean_text`: Unicode-trimmed, null as ''."""
+    return f"coalesce(trim({expr}, {SQL_WHITESPACE}), '')"
+
+
+def sql_product_key(expr: str) -> str:
+    """DuckDB form of `product_key`."""
+    spaces = "' " + " " * (len(WHITESPACE_CHARS) - 1) + "'"
+    x = f"lower(strip_accents(coalesce({expr}, '')))"
+    x = f"trim(translate({x}, {SQL_WHITESPACE}, {spaces}), ' ')"
+    x = f"regexp_replace({x}, '  +', ' ', 'g')"
+    return f"regexp_replace({x}, '[¿?]+', '', 'g')"

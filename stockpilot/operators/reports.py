@@ -21,7 +21,7 @@ from stockpilot.functions.numbers import (
     safe_ratio,
     trunc_long,
 )
-from stockpilot.functions.text import search_blob
+from stockpilot.functions.text import search_blob, sql_clean_text
 from stockpilot.operators.planning import BOTTLENECK_STATES
 from stockpilot.operators.sequencing import DEFAULT_BLOCK_ROWS, blocked_running_scan
 from stockpilot.session import reliable_checkpoint
@@ -287,6 +287,25 @@ def company_code(company: Column, rules: list[tuple[str, str]]) -> Column:
     return F.when(company == "", F.lit("")).otherwise(code)
 
 
+# DuckDB statement over `order_lines` and `company_tags` stating what
+# `tag_companies` returns for the companies of the order export.
+COMPANY_CODES_SQL = f"""
+WITH companies AS (
+  SELECT DISTINCT {sql_clean_text("company")} AS company FROM order_lines
+),
+hits AS (
+  SELECT c.company, coalesce(t.code, '') AS code,
+         row_number() OVER (PARTITION BY c.company ORDER BY t.rule_seq) AS rn
+  FROM companies c JOIN company_tags t
+    ON contains(lower(c.company), lower(coalesce(t.pattern, '')))
+)
+SELECT c.company,
+       CASE WHEN c.company = '' THEN ''
+            ELSE coalesce(h.code, upper(substr(c.company, 1, 4))) END AS code
+FROM companies c LEFT JOIN hits h ON h.company = c.company AND h.rn = 1
+"""
+
+
 def tag_companies(companies: DataFrame, rules: DataFrame) -> DataFrame:
     """Short code per distinct company.  The rule table is a short, fixed
     list; it is read once (size checked) and becomes one CASE expression."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpilot.functions.numbers import amount
-from stockpilot.functions.text import clean_text, product_key
+from stockpilot.functions.text import clean_text, product_key, sql_clean_text, sql_product_key
 
 STOCK_LABELS = ("company", "code", "description", "brand", "model", "family", "period", "control")
 STOCK_AMOUNTS = (
@@ -128,3 +128,42 @@ def company_stock_position(latest: DataFrame) -> DataFrame:
         F.count_if(F.col("on_hand") <= 0).alias("stocked_out"),
         F.count_if(F.col("on_hand") < 0).alias("negative"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed `stock_snapshots` table that state what
+# some of the jobs above return; tests compare the jobs with them.
+
+STOCK_SNAPSHOT_COLUMNS_SQL = ", ".join(
+    ("company", "code", "description", "brand", "model", "family", "period", "control",
+     "on_hand", "future_stock", "outbound", "inbound", "sales", "min_stock",
+     "purchase_need", "unit_cost", "painted", "bottles"))
+
+DISTINCT_STOCK_ROWS_SQL = f"""
+SELECT min(row_seq) AS row_seq, count(*) AS copies
+FROM stock_snapshots
+GROUP BY {STOCK_SNAPSHOT_COLUMNS_SQL}
+"""
+
+_CLEAN_LABELS_SQL = f"""
+SELECT row_seq,
+       {sql_clean_text("description")} AS description,
+       {sql_clean_text("family")} AS family,
+       {sql_clean_text("company")} AS company,
+       {sql_clean_text("period")} AS period,
+       {sql_clean_text("control")} AS control
+FROM stock_snapshots
+"""
+
+FINISHED_GOODS_ROWS_SQL = f"""
+SELECT row_seq, {sql_product_key("description")} AS sku_key, family
+FROM ({_CLEAN_LABELS_SQL})
+WHERE description <> ''
+  AND NOT ({" OR ".join(f"contains(lower(family), '{t}')" for t in MATERIAL_FAMILY_TERMS)})
+"""
+
+CONTROLLED_GOODS_ROWS_SQL = f"""
+SELECT row_seq, {sql_product_key("description")} AS sku_key, company, period
+FROM ({_CLEAN_LABELS_SQL})
+WHERE description <> '' AND family = 'Acabado' AND control = 'CONTROLE'
+"""
