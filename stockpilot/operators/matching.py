@@ -16,9 +16,10 @@ tokens, as many as the overlap bound at the shortest admissible partner
 length requires, and a pair is kept only at its first common token and
 only when the tokens after it can still reach the bound (the positional
 filter of Xiao et al., WWW 2008).  So every pair is emitted at most once
-and the filter never drops a pair that can reach the threshold.  The full
-token overlap, the length band and Spark's bounded Levenshtein then cut the
-candidates further before the exact LCS runs.
+and the filter never drops a pair that can reach the threshold.  A
+fixed-size character-count bound, the full token overlap, the length band
+and Spark's bounded Levenshtein then cut the candidates further before the
+exact LCS runs.
 """
 
 from __future__ import annotations
@@ -69,6 +70,34 @@ def _char_tokens(forms: DataFrame) -> DataFrame:
     return chars.select("form", (code * F.lit(1 << 31) + F.row_number().over(w)).alias("tid"))
 
 
+# Characters with their own count in a form's count vector; the rest share
+# one last entry.
+COUNTED_CHARS = 31
+
+
+def _count_vector(forms: DataFrame) -> Column:
+    """Per form: how often each of the most frequent characters occurs, and
+    one last entry counting all other characters.  For two forms the sum of
+    element-wise minimums bounds their shared characters from above (the
+    last entry bounds the others together), so it is a safe, fixed-size
+    filter.  Only the top characters (at most COUNTED_CHARS rows) reach the
+    driver."""
+    chars = forms.select(F.explode(F.split("form", "")).alias("ch")).where(F.length("ch") > 0)
+    top = [r["ch"] for r in chars.groupBy("ch").count()
+           .orderBy(F.desc("count"), "ch").limit(COUNTED_CHARS).collect()]
+    form = F.col("form")
+    counts = [F.length(form) - F.length(F.replace(form, F.lit(c), F.lit(""))) for c in top]
+    if not counts:
+        return F.array(F.length(form))
+    rest = F.length(form) - sum(counts[1:], counts[0])
+    return F.array(*counts, rest)
+
+
+def _shared_bound(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0),
+                       lambda acc, x: acc + x)
+
+
 def _ordered_tokens(forms: DataFrame, threshold: float) -> DataFrame:
     """Per form: its length, all token ids in global order (rarest first,
     ties by id) and the length of the prefix that must share a token with
@@ -83,17 +112,19 @@ def _ordered_tokens(forms: DataFrame, threshold: float) -> DataFrame:
     size = F.size("toks")
     keep = F.least(F.greatest(size - need + 1, F.lit(0)), size)
     return ranked.select("form", length.alias("len"),
-                         F.transform("toks", lambda t: t["tid"]).alias("toks"), keep.alias("plen"))
+                         F.transform("toks", lambda t: t["tid"]).alias("toks"), keep.alias("plen"),
+                         _count_vector(forms).alias("cnt"))
 
 
 def _prefix_rows(side: DataFrame, ordered: DataFrame, tag: str) -> DataFrame:
     """One row per prefix token of each form of `side`, with its position
     in the form's order and the form's full token list."""
     rows = side.select("form").distinct().join(ordered, "form")
-    rows = rows.select("form", "len", "toks",
+    rows = rows.select("form", "len", "toks", "cnt",
                        F.posexplode(F.slice("toks", F.lit(1), F.col("plen"))).alias("pos", "tid"))
     return rows.select(F.col("form").alias(f"{tag}form"), F.col("len").alias(f"{tag}len"),
-                       F.col("toks").alias(f"{tag}toks"), F.col("pos").alias(f"{tag}pos"), "tid")
+                       F.col("toks").alias(f"{tag}toks"), F.col("pos").alias(f"{tag}pos"),
+                       F.col("cnt").alias(f"{tag}cnt"), "tid")
 
 
 def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float,
@@ -115,7 +146,8 @@ def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float,
                               F.size("rtoks") - F.col("rpos") - 1)
     first_common = F.size(F.array_intersect(F.slice("ltoks", F.lit(1), F.col("lpos")),
                                             F.slice("rtoks", F.lit(1), F.col("rpos")))) == 0
-    pairs = lp.join(rp, "tid").where(band & (room >= need)).where(first_common)
+    counts_ok = _shared_bound(F.col("lcnt"), F.col("rcnt")) >= need
+    pairs = lp.join(rp, "tid").where(band & (room >= need)).where(counts_ok).where(first_common)
     overlap_ok = F.size(F.array_intersect("ltoks", "rtoks")) >= need
     return pairs.where(overlap_ok).select("lform", "rform")
 
