@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockpilot.operators import matching, planning
 from stockpilot.operators.sequencing import blocked_running_scan
 from stockpilot.operators.similarity import lcs_length, lcs_length_reference, similarity, token_sort
+from stockpilot.plans import core
 from stockpilot.sources import csv_lines
 
 
@@ -115,3 +116,37 @@ def test_csv_split_matches_csv_module(spark):
         if line == ' "a" ,b':
             expected = [' "a" ', "b"]
         assert row["f"] == expected, line
+
+
+def test_fuzzy_equals_brute_force_wide_alphabet(spark):
+    """More distinct characters than the count vector has own entries, so
+    the shared last entry decides part of the bound."""
+    rnd = random.Random(11)
+    alphabet = "abcdefghijklmnopqrstuvwxyz0123456789áéíóúãõçêâ-/"
+    stock = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(3, 14)))
+                    for _ in range(80)})
+    orders = set()
+    for s in stock[:60]:
+        t = list(s)
+        for _ in range(rnd.randint(0, 2)):
+            t[rnd.randrange(len(t))] = rnd.choice(alphabet)
+        orders.add("".join(t))
+    orders = sorted(orders - set(stock))
+    got = matching.fuzzy_match_keys(
+        spark.createDataFrame([(k,) for k in orders], "order_key string"),
+        spark.createDataFrame([(k,) for k in stock], "stock_key string"))
+    result = {r["order_key"]: (r["stock_key"], r["score"]) for r in got.collect()}
+    assert result == _brute_force(orders, stock)
+
+
+def test_fuzzy_equals_brute_force_on_landed_keys(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    o = core.order_lines(spark, folder).select("sku_key").distinct()
+    s = core.consolidated_stock(spark, folder).select(F.col("sku_key").alias("stock_key"))
+    missed = o.join(s, o["sku_key"] == s["stock_key"], "left_anti")
+    orders = sorted(r["sku_key"] for r in missed.collect())
+    stock = sorted(r["stock_key"] for r in s.collect())
+    got = matching.fuzzy_match_keys(
+        missed.select(F.col("sku_key").alias("order_key")), s)
+    result = {r["order_key"]: (r["stock_key"], r["score"]) for r in got.collect()}
+    assert result == _brute_force(orders, stock)
