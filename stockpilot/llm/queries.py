@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.llm import byte_pairs, decontamination, line_runs
+from stockpilot.llm import byte_pairs, decontamination, line_runs, personal_data, quality, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,40 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return (byte_pairs.decode(encoded.select("doc_id", "ids"))
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def _held_out(parts: int, part: int):
+    """Rows kept from training, by a hash of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of the labels stays unseen."""
+    documents = _table(spark, data_dir, "documents")
+    model = quality.train(documents, _table(spark, data_dir, "labels").where(~_held_out(4, 2)))
+    return quality.score(documents, model, 0.7).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels stays unseen."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(documents, _table(spark, data_dir, "labels").where(~_held_out(5, 0)))
+    return toxicity.score(documents, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find(_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
