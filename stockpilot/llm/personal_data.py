@@ -37,7 +37,7 @@ _LOOSE = {
     "email": re.compile(r" ?[(\[] ?at ?[)\]] ?(?=[A-Za-z0-9])", re.IGNORECASE),
     "ip": re.compile(r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Za-z:])"),
     "card": re.compile(r"(?<![0-9./_])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9./_])"),
-    "phone": re.compile(r"(?<![0-9A-Za-z+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])"),
+    "phone": re.compile(r"(?<![0-9A-Za-z+().-])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])"),
 }
 _LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]+)+", re.IGNORECASE)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.llm import byte_pairs, decontamination, line_runs, personal_data, quality, toxicity
+from stockpilot.llm import (byte_pairs, decontamination, line_runs, personal_data, quality, suffix_tree,
+                            toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +68,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+    def number(kind: int):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document, learnt from four fifths of them."""
+    scored = suffix_tree.score(_table(spark, data_dir, "documents"), ~_held_out(5, 1))
+    return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
