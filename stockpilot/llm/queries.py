@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.llm import (byte_pairs, decontamination, line_runs, personal_data, quality, suffix_tree,
-                            toxicity)
+from stockpilot.llm import (byte_pairs, decontamination, line_runs, personal_data, quality,
+                            similar_documents, suffix_tree, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = suffix_tree.score(_table(spark, data_dir, "documents"), ~_held_out(5, 1))
     return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are copies of each other, exact or near."""
+    return similar_documents.groups(_table(spark, data_dir, "documents"))
