@@ -147,7 +147,7 @@ class BytePairs(dict):
 
 
 @lru_cache(maxsize=4)
-def _encoder(vocabulary: bytes, pattern: str) -> BytePairs:
+def encoder(vocabulary: bytes, pattern: str) -> BytePairs:
     return BytePairs(vocabulary.splitlines(), pattern)
 
 
@@ -173,9 +173,9 @@ def encode(df: DataFrame, vocabulary: str | None = None, text: str = "text",
     rest = [c for c in df.columns if c not in (text, "ids")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(held.value, pattern)
+        encoding = encoder(held.value, pattern)
         for part in arrays.slices(batches, text):
-            ids = [np.fromiter(encoder.encode(t or ""), dtype=np.int32) for t in part.column(text).to_pylist()]
+            ids = [np.fromiter(encoding.encode(t or ""), dtype=np.int32) for t in part.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in rest),
                  arrays.list_array(np.concatenate(ids), np.array([len(x) for x in ids]), pa.int32())],
@@ -192,7 +192,7 @@ def decode(df: DataFrame, vocabulary: str | None = None) -> DataFrame:
     rest = [c for c in df.columns if c != "decoded"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(held.value, SPLIT_PATTERN).tokens
+        tokens = encoder(held.value, SPLIT_PATTERN).tokens
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in
                      (x.values.to_numpy().tolist() if x.is_valid else [] for x in batch.column("ids"))]

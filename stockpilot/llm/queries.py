@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.llm import (byte_pairs, decontamination, line_runs, personal_data, quality,
+from stockpilot.llm import (byte_pairs, decontamination, line_runs, neighbours, personal_data, quality,
                             similar_documents, suffix_tree, toxicity)
 
 
@@ -86,3 +86,10 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are copies of each other, exact or near."""
     return similar_documents.groups(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where(F.col("id") % 100 == 0), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
