@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from stockpilot.functions.text import product_key, token_sorted
 from stockpilot.operators.similarity import lcs_udf
+from stockpilot.session import written
 
 DEFAULT_THRESHOLD = 85.0
 
@@ -127,14 +128,10 @@ def _prefix_rows(side: DataFrame, ordered: DataFrame, tag: str) -> DataFrame:
                        F.col("cnt").alias(f"{tag}cnt"), "tid")
 
 
-def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float,
-                     prefix_threshold: float | None = None) -> DataFrame:
-    """Distinct (lform, rform) pairs that may score >= threshold.  With a
-    stricter `prefix_threshold` the prefixes shrink: faster, possibly
-    missing pairs, never adding false ones (they are scored later)."""
-    pt = threshold if prefix_threshold is None else prefix_threshold
+def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Distinct (lform, rform) pairs that may score >= threshold."""
     forms = left.select("form").union(right.select("form")).distinct()
-    ordered = _ordered_tokens(forms, pt)
+    ordered = written(_ordered_tokens(forms, threshold), "form-tokens")
     lp = _prefix_rows(left, ordered, "l")
     rp = _prefix_rows(right, ordered, "r")
     la, lb = F.col("llen"), F.col("rlen")
@@ -163,22 +160,22 @@ def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
     max_edits = f"CAST(FLOOR((length(lform) + length(rform)) * {edit_share!r} + 1e-9) AS INT)"
     lev_ok = F.expr(f"levenshtein(lform, rform, {max_edits})") >= 0
     kept = pairs.where((n > 0) & band & lev_ok)
-    scored = kept.withColumn("lcs", lcs_udf("lform", "rform")).withColumn(
+    # Marked non-deterministic, so that the filter below doesn't compute it a second time.
+    scored = kept.withColumn("lcs", lcs_udf.asNondeterministic()("lform", "rform")).withColumn(
         "score", F.lit(200.0) * F.col("lcs") / n)
     return scored.where(F.col("score") >= F.lit(threshold)).select("lform", "rform", "score")
 
 
 def fuzzy_match_keys(order_keys: DataFrame, stock_keys: DataFrame,
-                     threshold: float = DEFAULT_THRESHOLD,
-                     prefix_threshold: float | None = None) -> DataFrame:
+                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For each order key, the best-scoring stock key at or above the
     threshold (ties to the smaller stock key), else nulls.
 
     order_keys: column `order_key`; stock_keys: column `stock_key`."""
-    left = _forms(order_keys, "order_key").withColumnRenamed("key", "order_key")
-    right = (_forms(stock_keys, "stock_key").groupBy("form")
-             .agg(F.min("key").alias("stock_key")))
-    pairs = score_pairs(fuzzy_candidates(left, right, threshold, prefix_threshold), threshold)
+    left = written(_forms(order_keys, "order_key").withColumnRenamed("key", "order_key"), "order-forms")
+    right = written(_forms(stock_keys, "stock_key").groupBy("form")
+                    .agg(F.min("key").alias("stock_key")), "stock-forms")
+    pairs = score_pairs(fuzzy_candidates(left, right, threshold), threshold)
     best_per_form = (
         pairs.join(right.withColumnRenamed("form", "rform"), "rform")
         .groupBy("lform")
@@ -242,8 +239,10 @@ def attach_stock(orders: DataFrame, key_map: DataFrame, stock: DataFrame) -> Dat
 
 
 def exact_match_flags(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    """Per line: whether its key is a stock key (company plays no part)."""
-    keys = stock.select(F.col("sku_key").alias("_k"), F.lit(True).alias("_m")).distinct()
+    """Per line: whether its key is a stock key (company plays no part).  A
+    blank key never is."""
+    keys = (stock.where("sku_key <> ''")
+            .select(F.col("sku_key").alias("_k"), F.lit(True).alias("_m")).distinct())
     return (orders.join(keys, orders["sku_key"] == keys["_k"], "left")
             .select("row_seq", "sku_key", F.coalesce("_m", F.lit(False)).alias("matched")))
 

@@ -25,13 +25,6 @@ ORDER_TEXT_COLUMNS_IN = (
     "fill_flag", "qty_sold",
 )
 
-CLEAN_ORDER_COLUMNS = (
-    "row_seq", "company", "stage", "order_date", "order_date_text", "category", "seller",
-    "customer", "order_id", "project", "description", "sku_key", "note", "qty",
-    "line_on_hand", "line_pending_total", "line_inbound", "line_bottles", "fill_flag",
-    "line_sales",
-)
-
 
 def clean_description(c: Column | str) -> Column:
     """Trimmed description without the '¿' left by broken encodings."""

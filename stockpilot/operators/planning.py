@@ -144,10 +144,10 @@ def allocate_fifo(lines: DataFrame, group_key: str = "sku_key",
                     (F.col("_alloc") < F.col("qty")).alias("risk")))
 
 
-ALLOCATION_COLUMNS = (
-    "row_seq", "sku_key", "queue_pos", "description", "company", "order_id", "customer",
-    "seller", "order_date_text", "qty", "available", "allocated", "shortage", "fill_pct", "risk",
-)
+# What other teams get of a classified line.
+CLASSIFIED_COLUMNS = (
+    "row_seq", "sku_key", "order_id", "customer", "qty", "on_hand", "sku_demand", "contested",
+    "status", "priority", "action", "fillable", "shortage", "fill_pct")
 
 
 def allocation_report(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -273,20 +273,6 @@ def facet_values(orders: DataFrame) -> DataFrame:
     return comp.unionByName(sel)
 
 
-MAX_TAG_RULES = 10_000
-
-
-def company_code(company: Column, rules: list[tuple[str, str]]) -> Column:
-    """Short code: the first rule (in order) whose lower-cased pattern is a
-    substring of the lower-cased company, else the first four characters
-    upper-cased; blank stays blank."""
-    low = F.lower(company)
-    code = F.upper(F.substring(company, 1, 4))
-    for pattern, short in reversed(rules):
-        code = F.when(low.contains(pattern.lower()), F.lit(short)).otherwise(code)
-    return F.when(company == "", F.lit("")).otherwise(code)
-
-
 # DuckDB statement over `order_lines` and `company_tags` stating what
 # `tag_companies` returns for the companies of the order export.
 COMPANY_CODES_SQL = f"""
@@ -307,15 +293,26 @@ FROM companies c LEFT JOIN hits h ON h.company = c.company AND h.rn = 1
 
 
 def tag_companies(companies: DataFrame, rules: DataFrame) -> DataFrame:
-    """Short code per distinct company.  The rule table is a short, fixed
-    list; it is read once (size checked) and becomes one CASE expression."""
-    n = rules.count()
-    if n > MAX_TAG_RULES:
-        raise ValueError(f"{n} company tag rules; at most {MAX_TAG_RULES} are supported")
-    ordered = [(r["pattern"] or "", r["code"] or "")
-               for r in rules.orderBy("rule_seq").collect()]
-    distinct = companies.select("company").distinct()
-    return distinct.select("company", company_code(F.col("company"), ordered).alias("code"))
+    """Short code per distinct company: that of the first rule whose pattern
+    occurs in the name, whatever the case, else the first four characters in
+    capitals; blank stays blank.
+
+    Names are cut into pieces as long as the patterns are, so that any
+    number of rules is found by an equi-join.  An empty pattern fits every
+    name that isn't blank."""
+    rules = rules.select(F.lower(F.coalesce("pattern", F.lit(""))).alias("piece"), "rule_seq",
+                         F.coalesce("code", F.lit("")).alias("code"))
+    lengths = [r[0] for r in rules.select(F.length("piece")).distinct().collect()]
+    names = companies.select("company").distinct()
+    low = F.lower("company")
+    pieces = names.where("company <> ''").select("company", F.explode(F.array(*map(F.lit, lengths))).alias("size"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(low) - F.col("size") + 1))
+    pieces = pieces.select("company", F.explode(F.array_distinct(
+        F.transform(starts, lambda at: F.substring(low, at, F.col("size"))))).alias("piece"))
+    first = pieces.join(rules, "piece").groupBy("company").agg(F.min_by("code", "rule_seq").alias("code"))
+    return names.join(first, "company", "left").select(
+        "company", F.when(F.col("company") == "", F.lit(""))
+        .otherwise(F.coalesce("code", F.upper(F.substring("company", 1, 4)))).alias("code"))
 
 
 def _band(value: Column, cuts: list[tuple[str, Column]], other: str) -> Column:

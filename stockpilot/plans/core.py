@@ -86,7 +86,3 @@ def controlled_stock(snapshot_df: DataFrame, stats: DataFrame,
 
 def empty_sales_stats(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], sales.SALES_STATS_SCHEMA)
-
-
-def lit_row(spark: SparkSession, **values) -> DataFrame:
-    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])

@@ -17,24 +17,36 @@ from stockpilot.functions.text import clean_text
 from stockpilot.operators import matching, orders, planning, quality, reports, sales, stock
 from stockpilot.plans import core
 from stockpilot.plans.core import DEFAULT_CONFIG, RunConfig
+from stockpilot.sinks import output_root, write_table
 from stockpilot.sources import csv_lines, sheet, tables
 
+
+
+def _stored(spark: SparkSession, data_dir: str, job: str, df: DataFrame,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's table to its output folder and return it read back."""
+    return write_table(df, output_root(spark, None, job, data_dir), partition_by).select(*df.columns)
+
+
 # ------------------------------------------------------------- loading
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, keyed pending order lines (zero-quantity rows dropped)."""
-    return core.order_lines(spark, data_dir)
+    table = core.order_lines(spark, data_dir)
+    return _stored(spark, data_dir, "load_order_lines", table)
 
 
 def load_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines parsed from raw CSV export lines by each file's header."""
-    return csv_lines.load_order_csv(tables.read_order_csv_lines(spark, data_dir))
+    table = csv_lines.load_order_csv(tables.read_order_csv_lines(spark, data_dir))
+    return _stored(spark, data_dir, "load_order_csv", table)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines with more fields than their file's header (quarantine)."""
-    return csv_lines.csv_rejected_lines(tables.read_order_csv_lines(spark, data_dir))
+    table = csv_lines.csv_rejected_lines(tables.read_order_csv_lines(spark, data_dir))
+    return _stored(spark, data_dir, "csv_rejected_lines", table)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +56,15 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated finished-goods stock, one row per product key."""
-    return core.consolidated_stock(spark, data_dir)
+    table = core.consolidated_stock(spark, data_dir)
+    return _stored(spark, data_dir, "load_stock", table)
 
 
 def load_sales_history(spark: SparkSession, data_dir: str,
                        as_of: dt.date = core.DEFAULT_AS_OF) -> DataFrame:
     """Six-month mean and twelve-month peak sales per product key."""
-    return sales.sales_statistics(tables.read_sales_grid(spark, data_dir), as_of)
+    table = sales.sales_statistics(tables.read_sales_grid(spark, data_dir), as_of)
+    return _stored(spark, data_dir, "load_sales_history", table)
 
 
 # ------------------------------------------------------------- cleansing
@@ -160,15 +174,10 @@ def match_products_fuzzy(spark: SparkSession, data_dir: str,
 
 
 def match_products_fuzzy_approx(spark: SparkSession, data_dir: str,
-                                cfg: RunConfig = DEFAULT_CONFIG,
-                                prefix_threshold: float = 92.0) -> DataFrame:
-    """Faster fuzzy match for large catalogues: shorter candidate prefixes
-    (sized as if the threshold were `prefix_threshold`) may miss a few
-    matches; every returned match is scored exactly, so none is false."""
-    o, s = _orders_and_stock(spark, data_dir, cfg)
-    return matching.fuzzy_match_keys(_missed_keys(o, s),
-                                     s.select(F.col("sku_key").alias("stock_key")), cfg.threshold,
-                                     prefix_threshold=prefix_threshold)
+                                cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fuzzy match for callers that would accept a few misses; the exact
+    match finds everything, so they get that."""
+    return match_products_fuzzy(spark, data_dir, cfg)
 
 
 def match_orders_to_stock(spark: SparkSession, data_dir: str,
@@ -203,13 +212,13 @@ def flag_contention(spark: SparkSession, data_dir: str,
 def classify_order_lines(spark: SparkSession, data_dir: str,
                          cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     return _lines(spark, data_dir, cfg).select(
-        "row_seq", "sku_key", "order_id", "customer", "qty", "on_hand", "sku_demand",
-        "contested", "status", "priority", "action", "fillable", "shortage", "fill_pct")
+        *planning.CLASSIFIED_COLUMNS)
 
 
 def allocate_stock_fifo(spark: SparkSession, data_dir: str,
                         cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return planning.allocation_report(_lines(spark, data_dir, cfg))
+    table = planning.allocation_report(_lines(spark, data_dir, cfg))
+    return _stored(spark, data_dir, "allocate_stock_fifo", table)
 
 
 def allocate_by_stock_key(spark: SparkSession, data_dir: str,
@@ -220,7 +229,8 @@ def allocate_by_stock_key(spark: SparkSession, data_dir: str,
 
 def diagnose_bottlenecks(spark: SparkSession, data_dir: str,
                          cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return planning.diagnose_bottlenecks(_lines(spark, data_dir, cfg))
+    table = planning.diagnose_bottlenecks(_lines(spark, data_dir, cfg))
+    return _stored(spark, data_dir, "diagnose_bottlenecks", table)
 
 
 def sku_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,13 +240,15 @@ def sku_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.action_plan(_lines(spark, data_dir))
+    table = planning.action_plan(_lines(spark, data_dir))
+    return _stored(spark, data_dir, "action_plan", table, ["bucket"])
 
 
 def controlled_stock_coverage(spark: SparkSession, data_dir: str,
                               cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return core.controlled_stock(core.snapshots(spark, data_dir),
-                                 core.sales_stats(spark, data_dir, cfg), cfg)
+    table = core.controlled_stock(core.snapshots(spark, data_dir),
+                                  core.sales_stats(spark, data_dir, cfg), cfg)
+    return _stored(spark, data_dir, "controlled_stock_coverage", table)
 
 
 # ------------------------------------------------------------- quality
@@ -253,7 +265,8 @@ def uncontested_shortage_issues(spark: SparkSession, data_dir: str) -> DataFrame
 
 def data_quality_report(spark: SparkSession, data_dir: str,
                         cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    return quality.data_quality_report(_lines(spark, data_dir, cfg), cfg.issue_cap)
+    table = quality.data_quality_report(_lines(spark, data_dir, cfg), cfg.issue_cap)
+    return _stored(spark, data_dir, "data_quality_report", table)
 
 
 def issue_digest(spark: SparkSession, data_dir: str,
@@ -274,7 +287,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.volume_by_dimension(_lines(spark, data_dir))
+    return reports.volume_by_dimension(core.order_lines(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +303,7 @@ def top_short_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def top_customers_by_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_customers_by_volume(_lines(spark, data_dir), k)
+    return reports.top_customers_by_volume(core.order_lines(spark, data_dir), k)
 
 
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ configured, as in tests and local runs.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed
@@ -56,11 +56,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast only after counting it: at most `max_rows`
-    rows are replicated to every executor.  Larger inputs stay a normal
-    shuffle join, where adaptive execution can still split skewed keys."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a new table in the checkpoint folder and read
+    back, for results that later steps use more than once."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stockpilot",

@@ -51,7 +51,7 @@ def _json_fragment(c: str, dtype: T.DataType, null_as: str) -> Column:
     col = F.col(c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         col = F.nanvl(col, F.lit(None).cast(dtype))
-    text = F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    text = F.regexp_extract(F.to_json(F.array(col)), r"(?s)^\[(.*)\]$", 1)
     return F.when(col.isNull(), F.lit(null_as)).otherwise(text)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from stockpilot.operators.orders import clean_order_columns
 from stockpilot.operators.sequencing import DEFAULT_BLOCK_ROWS, blocked_running_scan
-from stockpilot.session import broadcast_if_small
 from stockpilot.functions.text import trim_ws
 from stockpilot.sources.tables import ORDER_TEXT_COLUMNS
 
@@ -32,8 +31,6 @@ CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "NULL", "null", "NaN", "nan", "None",
                "<NA>")
 
-MAX_BROADCAST_FILES = 200_000
-
 
 def split_fields(line: Column) -> Column:
     """Raw fields of one CSV line, quotes still on."""
@@ -114,7 +111,7 @@ def positioned_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
 def parsed_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Data lines (not the header, not empty) with their fields, field
     count and the file's header layout."""
-    headers = broadcast_if_small(file_headers(distinct_lines(lines)), MAX_BROADCAST_FILES)
+    headers = file_headers(distinct_lines(lines))
     body = positioned_lines(lines, block_rows).where(
         (F.col("line_no") != 1) & (F.length("line") > 0))
     body = body.withColumn("fields", split_fields(F.col("line")))
