@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder.
+"""Folders and intermediate tables in the shared checkpoint folder.
 
 Writing a stage and reading it back cuts its lineage: a lost executor
 costs the tasks it ran, not the stages before them, and every later reader
@@ -9,18 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from stockpilot.session import ensure_checkpoint_dir
+from stockpilot.session import ensure_checkpoint_dir, written
+
+__all__ = ["new_path", "written"]
 
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A folder for `name` that no other run uses."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """`df` as a Parquet table, read back."""
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,10 +11,13 @@ Only pairs that can link are compared.
 3. The sets that are left are ordered by how rare their n-grams are among
    them.  Linked sets share one of the rarest (prefix filter), so these form
    buckets of sets to compare.
-4. Every set is compared with the most typical one it shares a bucket with.
-   That joins most copies of a text without comparing them with each other.
-5. What is still in different groups of a bucket is compared pairwise, unless
-   the n-grams that occur nowhere else already rule out a link.
+4. Every set is compared with a centre: the most typical set it shares a
+   bucket with, or that one's own centre.  This joins most copies of a text
+   without comparing them with each other.
+5. What is still in different groups of a bucket is compared pairwise if the
+   sizes allow a link.  Two sets with one centre can overlap in what both
+   share with it, and beyond that only in n-grams the centre lacks; so far
+   copies are compared only if they have such n-grams in common.
 """
 
 from __future__ import annotations
@@ -117,21 +120,19 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, size: int, log2_bits: in
             .join(chosen, "doc_id").where(F.size("grams") == F.col("n")).dropDuplicates(["whole"]))
 
 
-def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link, by overlaps counted for each fragment."""
+def _compared(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """For pairs (a, b) the number of n-grams in common, counted for each
+    fragment and summed, and those that only `a` has."""
     one = parts.select(F.col("whole").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     other = parts.select(F.col("whole").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
-    return (pairs.join(one, "a").join(other, ["b", "fragment"])
-            .groupBy("a", "b", "n_a", "n_b").agg(overlap.alias("common"))
-            .where((100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+    return (pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
+            .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"),
+                 F.flatten(F.collect_list(F.array_except("grams_a", "grams_b"))).alias("beyond")))
 
 
-def _possible(n_a: Column, shared_a: Column, n_b: Column, shared_b: Column, percent: int) -> Column:
-    """Whether two sets can link, given how many n-grams each has in common
-    with any other set."""
-    return (100 + percent) * F.least(shared_a, shared_b) >= percent * (n_a + n_b)
+def _enough(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether an overlap is large enough for a link."""
+    return (100 + percent) * common >= percent * (n_a + n_b)
 
 
 def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: int = 27) -> DataFrame:
@@ -165,25 +166,42 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
                       F.explode(F.slice(F.col("grams.gram"), F.lit(1), F.col("shared") - needed + 1)).alias("gram")),
         "shingle-buckets")
 
-    centre = buckets.groupBy("gram").agg(
-        F.max(F.struct("typical", "whole", F.col("n").alias("size"), F.col("shared").alias("own"))).alias("centre"))
-    first = (buckets.join(centre, "gram")
-             .where((F.col("whole") != F.col("centre.whole")) & _possible(
-                 F.col("n"), F.col("shared"), F.col("centre.size"), F.col("centre.own"), percent))
+    centre = buckets.groupBy("gram").agg(F.max(F.struct("typical", "whole")).alias("centre"))
+    first = (buckets.join(centre, "gram").where(F.col("whole") != F.col("centre.whole"))
              .groupBy(F.col("whole").alias("a")).agg(F.max("centre").alias("centre"))
              .select("a", F.col("centre.whole").alias("b")))
-    links = written(_links(first, parts, percent), "first-links")
-    group = components(links)
-
-    placed = (buckets.join(group, F.col("whole") == F.col("node"), "left")
-              .select("gram", "whole", "n", "shared", F.coalesce("component", "whole").alias("component")))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(mixed.select("gram"), "gram", "left_semi"), "open-buckets")
-    a, b = placed.alias("a"), placed.alias("b")
-    rest = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component")) & _possible(
-                F.col("a.n"), F.col("a.shared"), F.col("b.n"), F.col("b.shared"), percent))
-            .select(F.col("a.whole").alias("a"), F.col("b.whole").alias("b")).distinct())
-    links = links.unionAll(_links(rest, parts, percent))
+    for _ in range(2):
+        first = written(first, "centres")
+        onward = first.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        first = first.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+    compared = written(_compared(first, parts), "compared-with-centre")
+    links = compared.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+    near = compared.select(F.col("a").alias("whole"), F.col("b").alias("centre"), "common", "beyond")
+    placed = written(
+        shared.select("whole", "n", "shared").join(components(links), F.col("whole") == F.col("node"), "left")
+        .join(near, "whole", "left")
+        .select("whole", "n", "shared", F.coalesce("component", "whole").alias("component"), "beyond",
+                F.coalesce("centre", "whole").alias("centre"), F.coalesce("common", "n").alias("common")), "placed-sets")
+    open_buckets = buckets.select("gram", "whole").join(placed.drop("beyond"), "whole")
+    mixed = open_buckets.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_buckets = written(open_buckets.join(mixed.where("low < high").select("gram"), "gram", "left_semi"), "open-buckets")
+
+    def least(name: str) -> Column:
+        return F.least(F.col(f"a.{name}"), F.col(f"b.{name}"))
+
+    apart = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
+    together, sizes = F.col("a.centre") == F.col("b.centre"), (F.col("a.n"), F.col("b.n"), percent)
+    pair = F.col("a.whole").alias("a"), F.col("b.whole").alias("b")
+    direct = (open_buckets.alias("a").join(open_buckets.alias("b"), apart & _enough(least("shared"), *sizes)
+                                           & (~together | _enough(least("common"), *sizes))).select(*pair))
+    beyond = placed.select("whole", "n", "component", "centre", "common", F.explode("beyond").alias("gram"))
+    around = (beyond.alias("a").join(beyond.alias("b"), apart & together)
+              .groupBy(*pair, F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"), least("common").alias("inner"))
+              .agg(F.count("*").alias("outer"))
+              .where(_enough(F.col("inner") + F.col("outer"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+    rest = _compared(written(direct.unionAll(around).distinct(), "open-pairs"), parts)
+    links = links.unionAll(rest.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
     named = (different.join(components(links), F.col("whole") == F.col("node"), "left")
              .select("whole", "doc_id", F.coalesce("component", "whole").alias("component")))
