@@ -11,7 +11,7 @@ Only pairs that can link are compared.
 3. The sets that are left are ordered by how rare their n-grams are among
    them.  Linked sets share one of the rarest (prefix filter), so these form
    buckets of sets to compare.
-4. Every set is compared with a centre: the most typical set it shares a
+4. Every set is compared with a centre: the set most like all others (by cosine) that it shares a
    bucket with, or that one's own centre.  This joins most copies of a text
    without comparing them with each other.
 5. What is still in different groups of a bucket is compared pairwise if the
@@ -156,7 +156,7 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
     needed = F.floor((F.col("n") * percent + 99) / 100).cast("int")
     shared = written(
         grams.join(often, "gram").groupBy("whole", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"), F.avg("count").alias("typical"))
+        .agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"), (F.sum("count") / F.sqrt("n")).alias("typical"))
         .withColumn("shared", F.size("grams")).where(F.col("shared") >= needed), "shared-shingles")
     parts = (shared.select("whole", "n", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"),
                            F.col("grams.gram").alias("all"))
