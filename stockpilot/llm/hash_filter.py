@@ -23,7 +23,7 @@ def build(df: DataFrame, column: str, log2_bits: int) -> np.ndarray:
                        F.bitmap_bit_position(place).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
     found = np.zeros((1 << log2_bits) // 8, dtype=np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         at = (row["part"] - 1) * _PART_BITS // 8
         found[at:at + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
     return found
