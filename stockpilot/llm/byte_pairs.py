@@ -8,19 +8,23 @@ and steps back to shorter ones where none does.  Two tokens fit if merging
 their joined bytes by rank never merges across the border; the answer is
 remembered.  No place is given up twice, so the work is linear in the length
 of the piece, and the result is the one that merging by rank gives.
+
+Most words recur, so the ids of a word with the space before it are
+remembered as well, and texts are cut at spaces first.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +38,38 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 _REMEMBERED = 1 << 19
 _NEVER = 1 << 60
+_DECODED_ROWS = 256
 
 
-class BytePairs(dict):
-    """Encoder for one vocabulary.  As a dict it holds the ids of the short
-    pieces met so far and is emptied when it is full."""
+class Remembered(dict):
+    """Results of `make` for short texts; emptied when it is full."""
 
-    def __init__(self, lines: list[bytes], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, make: Callable[[str], bytes]) -> None:
         super().__init__()
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        made = self.make(text)
+        if len(text) <= 64:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[text] = made
+        return made
+
+
+class BytePairs:
+    """Encoder for one vocabulary."""
+
+    def __init__(self, lines: list[bytes], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         self.pieces = regex.compile(pattern).findall
+        # The published pattern begins a piece at every space, except at one amid white space.
+        self.uncut = regex.compile(r"\s (?!\S)" if pattern == SPLIT_PATTERN else "").search
+        self.by_piece = Remembered(
+            lambda piece: array("i", self.encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes())
+        self.by_word = Remembered(lambda word: self.encode_pieces(" " + word))
         self.fitting: dict[tuple[int, int], bool] = {}
         self.left: dict[int, list[tuple[int, int]]] = {}
         self.right: dict[int, list[tuple[int, int]]] = {}
@@ -55,16 +79,15 @@ class BytePairs(dict):
             self.backwards.add_word(token[::-1].decode("latin-1"), rank)
         self.backwards.make_automaton()
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.encode_piece(piece.encode("utf-8", "surrogatepass")))
-        if len(piece) <= 64:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.by_piece.__getitem__, self.pieces(text)))
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, self.pieces(text)))
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        if self.uncut(text):
+            return self.encode_pieces(text)
+        first, *words = text.split(" ")
+        return self.encode_pieces(first) + b"".join(map(self.by_word.__getitem__, words))
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes `token`; none for a single byte."""
@@ -97,14 +120,14 @@ class BytePairs(dict):
         if len(self.fitting) >= 2 * _REMEMBERED:
             self.fitting.clear()
         get, tokens, right = self.ranks.get, self.tokens, self.edge(b, 0)
-        crossed = False
+        self.fitting[a, b] = False
         for x, x_end in self.edge(a, 1):
             for y, y_end in right:
                 rank = get(tokens[x] + tokens[y])
                 if rank is not None and rank < x_end and rank <= y_end:
-                    crossed = True
-        self.fitting[a, b] = not crossed
-        return not crossed
+                    return False
+        self.fitting[a, b] = True
+        return True
 
     def shorten(self, token: int) -> int:
         """The longest token that `token` begins with, or -1."""
@@ -118,12 +141,9 @@ class BytePairs(dict):
         if piece in self.ranks:
             return [self.ranks[piece]]
         size, lengths, fitting = len(piece), self.lengths, self.fitting
-        # Of the tokens that end at one place the automaton gives the longest first.
-        longest = [-1] * size
-        for end, token in self.backwards.iter(piece[::-1].decode("latin-1")):
-            if longest[end] < 0:
-                longest[end] = token
-        longest.reverse()
+        # Of the tokens that end at one place the automaton gives the longest first, so that one stays.
+        by_end = dict(reversed(list(self.backwards.iter(piece[::-1].decode("latin-1")))))
+        longest = [by_end[end] for end in range(size - 1, -1, -1)]
         open_at = bytearray(b"\1") * (size + 1)
         found: list[int] = []
         at, token, last = 0, longest[0], -1
@@ -175,10 +195,11 @@ def encode(df: DataFrame, vocabulary: str | None = None, text: str = "text",
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoder(held.value, pattern)
         for part in arrays.slices(batches, text):
-            ids = [np.fromiter(encoding.encode(t or ""), dtype=np.int32) for t in part.column(text).to_pylist()]
+            ids = [encoding.encode(t or "") for t in part.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in rest),
-                 arrays.list_array(np.concatenate(ids), np.array([len(x) for x in ids]), pa.int32())],
+                 arrays.list_array(np.frombuffer(b"".join(ids), dtype=np.int32),
+                                   np.array([len(x) // 4 for x in ids]), pa.int32())],
                 names=[*rest, "ids"])
 
     schema = T.StructType([*(df.schema[c] for c in rest), T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -192,12 +213,19 @@ def decode(df: DataFrame, vocabulary: str | None = None) -> DataFrame:
     rest = [c for c in df.columns if c != "decoded"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(held.value, SPLIT_PATTERN).tokens
+        known = encoder(held.value, SPLIT_PATTERN).tokens
+        tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in
-                     (x.values.to_numpy().tolist() if x.is_valid else [] for x in batch.column("ids"))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(texts, pa.binary())],
-                                             names=[*rest, "decoded"])
+            for at in range(0, len(batch), _DECODED_ROWS):
+                part = batch.slice(at, _DECODED_ROWS)
+                lists = pc.fill_null(pc.list_value_length(part.column("ids")), 0).to_numpy(zero_copy_only=False)
+                found = tokens.take(part.column("ids").flatten())
+                if found.null_count:
+                    raise ValueError("an id is not in the vocabulary")
+                ends = np.frombuffer(found.buffers()[1], dtype=np.int32) if len(found) else np.zeros(1, dtype=np.int32)
+                begins = ends[np.concatenate([[0], np.cumsum(lists)])]
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(begins), found.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), texts], names=[*rest, "decoded"])
 
     schema = T.StructType([*(df.schema[c] for c in rest), T.StructField("decoded", T.BinaryType())])
     return df.select(*map(_quoted, rest)).mapInArrow(scan, schema)

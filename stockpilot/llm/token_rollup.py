@@ -32,7 +32,7 @@ def with_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFram
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = byte_pairs.encoder(held.value, byte_pairs.SPLIT_PATTERN)
         for texts in batches:
-            yield texts.map(lambda t: sum(map(len, map(encoding.__getitem__, encoding.pieces(t or "")))))
+            yield texts.map(lambda t: len(encoding.encode(t or "")) // 4)
 
     name = path.rsplit("/", 1)[-1].removesuffix(".tiktoken")
     return documents.withColumn("tokens", tokens("text")).withColumn("tokenizer", F.lit(name))
