@@ -40,27 +40,6 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - bin(v).count("1")
 
 
-def lcs_length_reference(a: str, b: str) -> int:
-    """Textbook dynamic programme, kept for tests of `lcs_length`."""
-    prev = [0] * (len(b) + 1)
-    for ca in a:
-        cur = [0]
-        for j, cb in enumerate(b):
-            cur.append(prev[j] + 1 if ca == cb else max(prev[j + 1], cur[j]))
-        prev = cur
-    return prev[-1]
-
-
 @F.pandas_udf(T.IntegerType())
 def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
-
-
-def similarity(a: str, b: str) -> float:
-    """The score on already token-sorted strings (0 when both are empty)."""
-    n = len(a) + len(b)
-    return 0.0 if n == 0 else 200.0 * lcs_length(a, b) / n
-
-
-def token_sort(s: str) -> str:
-    return " ".join(sorted(s.split()))

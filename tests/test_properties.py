@@ -10,11 +10,32 @@ from pyspark.sql import functions as F
 
 from stockpilot.operators import matching, planning
 from stockpilot.operators.sequencing import blocked_running_scan
-from stockpilot.operators.similarity import lcs_length, lcs_length_reference, similarity, token_sort
+from stockpilot.operators.similarity import lcs_length
 from stockpilot.plans import core
 from stockpilot.sources import csv_lines
 
 
+def lcs_length_reference(a: str, b: str) -> int:
+    """Textbook dynamic programme."""
+    prev = [0] * (len(b) + 1)
+    for ca in a:
+        cur = [0]
+        for j, cb in enumerate(b):
+            cur.append(prev[j] + 1 if ca == cb else max(prev[j + 1], cur[j]))
+        prev = cur
+    return prev[-1]
+
+
+def similarity(a: str, b: str) -> float:
+    """The score on already token-sorted strings (0 when both are empty)."""
+    n = len(a) + len(b)
+    return 0.0 if n == 0 else 200.0 * lcs_length(a, b) / n
+
+
+def token_sort(s: str) -> str:
+    return " ".join(sorted(s.split()))
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet="abcde ", max_size=40), st.text(alphabet="abcde ", max_size=40))
 def test_lcs_matches_dynamic_programme(a, b):
