@@ -121,13 +121,14 @@ class ToxicityModel:
 
 def fit(toxic: list[str], ordinary: list[str], seed: int = 7) -> ToxicityModel:
     """Train both dictionaries on three quarters of the texts and calibrate
-    on the rest.  Without texts of both kinds every score is one half."""
+    on the rest.  With fewer than 8 different texts of either kind nothing
+    tells toxic texts apart, so every score is about 0."""
     order = random.Random(seed)
     toxic, ordinary = (sorted({t for t in texts if t}) for texts in (toxic, ordinary))
     order.shuffle(toxic)
     order.shuffle(ordinary)
     if len(toxic) < 8 or len(ordinary) < 8:
-        return ToxicityModel(b"", b"", np.zeros(7), np.zeros(6), np.ones(6))
+        return ToxicityModel(b"", b"", np.array([0.0] * 6 + [-np.inf]), np.zeros(6), np.ones(6))
     held_toxic, held_ordinary = toxic[::4], ordinary[::4]
     toxic = [t for i, t in enumerate(toxic) if i % 4]
     ordinary = [t for i, t in enumerate(ordinary) if i % 4]

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockpilot.llm import (byte_pairs, components, decontamination, line_runs, neighbours, personal_data, quality,
                             similar_documents, suffix_tree, token_rollup, toxicity)
 
@@ -159,6 +160,15 @@ def test_quality_and_toxicity_on_held_out_texts(spark, texts):
     assert all(0 <= s <= 1 for s in [*worth.values(), *toxic.values()]) and len(toxic) == 320 + len(ODD)
 
 
+@pytest.mark.parametrize("labelled", [[], [(i, 0) for i in range(20)], [(i, 1) for i in range(20)],
+                                      [(i, int(i < 7)) for i in range(40)]])
+def test_no_text_is_dropped_as_toxic_without_labels_of_both_kinds(spark, texts, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = small_corpus()
+    kept = corpus_pipeline.drop_toxic(spark, texts(rows), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, _ in rows)
+
+
 def test_suffix_tree_prefers_texts_like_those_it_learnt_from(texts):
     order = random.Random(4)
     docs = texts([*((i, prose(order, 50)) for i in range(200)), (500, "zq xv jk wq zzx qqv"), *((600 + i, t) for i, t in ODD)])
