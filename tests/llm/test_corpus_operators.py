@@ -5,6 +5,7 @@ import base64
 import itertools
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -180,6 +181,51 @@ def test_suffix_tree_prefers_texts_like_those_it_learnt_from(texts):
         {r["doc_id"]: r["score"] for r in suffix_tree.score(docs.where("doc_id < 161"), F.col("doc_id") < 150).collect()}[160])
 
 
+def test_suffix_tree_equals_a_plain_one_and_learns_from_words_before(texts):
+    order = random.Random(6)
+    # Each word is settled by the two before it, but not by the one before it.
+    rows = []
+    for i in range(300):
+        a, b = order.choices(range(5), k=2)
+        own = [a, b]
+        while len(own) < 40:
+            own.append((own[-2] + own[-1] + (order.random() < 0.1)) % 5)
+        rows.append((i, " ".join(WORDS[w] for w in own)))
+    rows += [(900, None), (901, "of unheard soap")]
+    found = {r["doc_id"]: r for r in suffix_tree.score(texts(rows), F.col("doc_id") < 200, common=0.02).collect()}
+    learnt = [["<", *t.split(), ">"] for i, t in rows if i < 200]
+    total, words = sum(len(t) - 1 for t in learnt), Counter(w for t in learnt for w in t[1:])
+    follow = defaultdict(Counter)
+    for t in learnt:
+        for i, n in itertools.product(range(1, len(t)), (1, 2, 3)):
+            if i >= n:
+                follow[tuple(t[i - n:i])][t[i]] += 1
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 0.5) / (total + 0.5 * (len(words) + 1))
+        own, lower = follow[context], chance(context[1:], word)
+        if context not in states:
+            return lower
+        return (own[word] + len(own) * lower) / (own.total() + len(own))
+
+    states = set()
+    for context in sorted(follow, key=len):
+        own = follow[context]
+        if own.total() >= 8:
+            lower = {w: chance(context[1:], w) for w in own}
+            saved = sum(n * np.log((n + len(own) * lower[w]) / (own.total() + len(own)) / lower[w]) for w, n in own.items())
+            if saved > 8:
+                states.add(context)
+    for i, text in rows[200:]:
+        t = ["<", *(text or "").split(), ">"]
+        assert found[i]["score"] == pytest.approx(
+            sum(np.log10(chance(tuple(t[max(0, k - 3):k]), t[k])) for k in range(1, len(t))))
+    held_out = [found[i] for i in range(200, 300)]
+    assert any(len(c) == 2 for c in states)
+    assert sum(r["score"] for r in held_out) > 0.6 * sum(r["base_score"] for r in held_out)
+
+
 def test_token_totals_follow_revisions_and_repeated_commits(spark, texts, tmp_path):
     docs = spark.createDataFrame([(1, "soap and paint", "a", "en"), (2, "soap", "a", None), (3, None, "b", "en")],
                                  "doc_id long, text string, source string, lang string")
