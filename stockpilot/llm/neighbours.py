@@ -39,6 +39,11 @@ def usable(vectors: DataFrame) -> DataFrame:
                          & F.exists("vector", lambda x: x != 0))
 
 
+def node(vector: str) -> Column:
+    """The id of the node that stands for all copies of a vector."""
+    return F.xxhash64(vector)
+
+
 def _nearest(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of, and distances to, the `count` nearest other rows of each."""
     squares = (points ** 2).sum(axis=1)
@@ -121,13 +126,16 @@ def build_graph(nodes: DataFrame, degree: int = 20, rounds: int = 3, orders: int
     return graph
 
 
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, count: int, steps: int = 8,
-           width: int = 32, landmarks: int = 1024) -> DataFrame:
+def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, count: int, width: int = 256,
+           landmarks: int = 1024) -> DataFrame:
     """(query, id, far): about the `count` nearest of `nodes` for each of
-    `queries` (query, point).  Walks start at the nearest of `landmarks`
-    nodes, which are sampled by a hash of their id."""
+    `queries` (query, point).  Walks start at the query's own node, if it has
+    one, and at the nearest of `landmarks` nodes, which are sampled by a hash
+    of their id.  A walk ends when the links of its `width` best nodes, in
+    either direction, have all been followed."""
     sample = nodes.orderBy(F.xxhash64("id"), "id").limit(landmarks).collect()
     ids, points = np.array([r["id"] for r in sample], dtype=np.int64), np.array([r["vector"] for r in sample], dtype=float)
+    links = written(graph.select("id", "other").unionAll(graph.select("other", "id")).distinct(), "links")
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,23 +147,22 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, count: int, s
                                               pa.array(ids[near].ravel())], names=["query", "id"])
 
     def measured(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(nodes, "id").join(queries, "query")
-                .select("query", "id", distance("point", "vector").alias("far"), F.lit(False).alias("used")))
+        return written(pairs.join(nodes, "id").join(queries, "query")
+                       .select("query", "id", distance("point", "vector").alias("far")), "walk")
 
-    found = written(measured(queries.mapInArrow(enter, "query long, id long")), "walk")
+    own = queries.select("query", node("point").alias("id"))
+    found = measured(queries.mapInArrow(enter, "query long, id long").unionAll(own).distinct())
+    used = found.select("query", "id").limit(0)
     order = Window.partitionBy("query").orderBy("far", "id")
-    for _ in range(steps):
-        best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * width)
-        turn = Window.partitionBy("query").orderBy("place")
-        chosen = written(best.where("NOT used").withColumn("turn", F.row_number().over(turn))
-                         .where(F.col("turn") <= width).select("query", "id"), "step")
+    while True:
+        best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(width, count))
+        chosen = written(best.select("query", "id").join(used, ["query", "id"], "left_anti"), "step")
         if chosen.isEmpty():
             break
-        onward = (chosen.join(graph, "id").select("query", F.col("other").alias("id")).distinct()
+        used = used.unionAll(chosen)
+        onward = (chosen.join(links, "id").select("query", F.col("other").alias("id")).distinct()
                   .join(found, ["query", "id"], "left_anti"))
-        marked = (found.join(chosen.withColumn("now", F.lit(True)), ["query", "id"], "left")
-                  .select("query", "id", "far", (F.col("used") | F.coalesce("now", F.lit(False))).alias("used")))
-        found = written(marked.unionAll(measured(onward)), "walk")
+        found = found.unionAll(measured(onward))
     return (found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
             .select("query", "id", "far"))
 
@@ -174,7 +181,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFram
     # A copy of a vector is its node's member; only the first count + 1 members can be among the nearest.
     alike = Window.partitionBy("vector").orderBy("id")
     members = written(kept.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= count + 1), "members")
-    members = members.withColumn("node", F.xxhash64("vector"))
+    members = members.withColumn("node", node("vector"))
     nodes = written(members.where("place = 1").select(F.col("node").alias("id"), "vector"), "nodes")
     graph = build_graph(nodes)
     asked = written(usable(queries.select(F.col("id").cast("long").alias("id"), "vector")).distinct()

@@ -136,6 +136,33 @@ def test_nearest_vectors_against_all_distances(spark):
     assert found["query_id"].nunique() == 30 and hits >= 0.9 * 300
 
 
+def test_nearest_vectors_are_found_far_from_landmarks(spark):
+    order = np.random.default_rng(8)
+    points = order.normal(size=(5000, 40))
+    points[:60] = points[0] + 0.01 * order.normal(size=(60, 40))
+    points = points.astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "row long, vector array<float>")
+    nodes = nodes.withColumn("id", F.xxhash64("vector")).localCheckpoint()
+    asked = nodes.where("row % 50 = 0 OR row < 60").select(F.col("row").alias("query"), F.col("vector").alias("point"))
+    found = neighbours.search(nodes.select("id", "vector"), neighbours.build_graph(nodes.select("id", "vector")), asked,
+                              10, landmarks=50).join(nodes, "id").select("query", "row").toPandas()
+    hits = {True: [], False: []}
+    for query, own in found.groupby("query"):
+        far = ((points.astype(float) - points[query].astype(float)) ** 2).sum(axis=1)
+        hits[query < 60].append(len(set(np.argsort(far)[:10]) & set(own["row"])))
+    assert len(hits[True]) == 60 and len(hits[False]) == 98
+    assert np.mean(hits[True]) >= 9 and np.mean(hits[False]) >= 9
+
+
+def test_walks_go_on_until_nothing_nearer_is_left(spark):
+    nodes = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(300)], "id long, vector array<float>")
+    graph = spark.createDataFrame([(i, i + step, float(step)) for i in range(300) for step in range(1, 11) if i + step < 300],
+                                  "id long, other long, far float")
+    asked = spark.createDataFrame([(i, [i + 0.25, 1.0]) for i in range(0, 300, 20)], "query long, point array<float>")
+    found = neighbours.search(nodes, graph, asked, 1, width=8, landmarks=3).collect()
+    assert {r["query"]: r["id"] for r in found} == {i: i for i in range(0, 300, 20)}
+
+
 def test_well_formed_personal_data_match_plain_patterns(texts):
     text = "Write to a.b@c.example.org, call +1 (555) 010-9999 or 10.0.0.1; card 4111 1111 1111 1111, not 10.0.0.999."
     found = {r["doc_id"]: r for r in personal_data.find(texts([(1, text), *ODD])).collect()}
