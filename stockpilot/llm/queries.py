@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.llm import (byte_pairs, decontamination, line_runs, neighbours, personal_data, quality,
-                            similar_documents, suffix_tree, toxicity)
+from stockpilot.llm import (bit_planes, byte_pairs, decontamination, line_runs, neighbours, personal_data, quality,
+                            similar_documents, suffix_tree, toxicity, word_merges)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +37,15 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
+def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as ids of a vocabulary of whole words, and the text that
+    these decode to."""
+    encoded = word_merges.encode(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return (word_merges.decode(encoded)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    word_merges.ids_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
 def _held_out(parts: int, part: int):
     """Rows kept from training, by a hash of their id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
@@ -93,3 +102,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(vectors, vectors.where(F.col("id") % 100 == 0), 10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of embeddings, by exact distances."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return bit_planes.cluster(vectors).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centre").cast("array<string>")), 256).alias("centroid_sha256"))
