@@ -43,7 +43,7 @@ def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = word_merges.encode(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return (word_merges.decode(encoded)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    word_merges.ids_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+                    F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def _held_out(parts: int, part: int):

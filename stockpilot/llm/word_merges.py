@@ -1,8 +1,8 @@
 """BPE encoding and decoding of text columns for vocabularies of whole words.
 
 Such a vocabulary drops white space and marks the last token of each word.
-A text is cut at white space, and the library's own normalizer and splitter
-turn each new piece into words.  All new words of a batch are then merged
+A text is cut at white space, and each new piece is normalised and split into
+words by the rules of the vocabulary.  All new words of a batch are then merged
 together: one array holds their parts side by side, another the rank at
 which each part merges with the next.  Every round finds the lowest rank of
 each word, joins the parts that have it, deletes the borders between them
@@ -32,9 +32,15 @@ from stockpilot.llm import arrays
 
 _REMEMBERED = 1 << 18
 _SHORT = 64
+#: Below this character `regex` and the library agree on what a letter is.
+_RARE = "\u0250"
 _NO_MERGE = np.iinfo(np.int64).max
 _DECODED_ROWS = 256
 
+# Bytes are written as printable characters: most as themselves, the others from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
 class WordMerges:
     """Encoder for one vocabulary."""
@@ -44,11 +50,11 @@ class WordMerges:
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
         parts = json.loads(vocabulary)
+        self.find_words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         model = parts["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.tokens = {i: token for token, i in (ids | self.special).items()}
-        self.size = max(self.tokens) + 1
+        self.size = max(ids.values()) + 1
         letters = [c for c in ids if len(c) == 1 and c + end in ids]
         self.inner = np.full(max(map(ord, letters)) + 1, -1)
         self.last = self.inner.copy()
@@ -95,7 +101,7 @@ class WordMerges:
             kept[found + 1] = False
             at = found - np.arange(len(found))
             parts, word, ranks = parts[kept], word[kept], ranks[kept]
-            stale = np.union1d(at, at[at > 0] - 1)
+            stale = np.concatenate([at, at[at > 0] - 1])
             ranks[stale] = _NO_MERGE
             stale = stale[stale + 1 < len(parts)]
             stale = stale[word[stale] == word[stale + 1]]
@@ -105,20 +111,23 @@ class WordMerges:
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def words(self, piece: str) -> list[str]:
+        """The words of a normalised piece, a letter for each byte."""
         if piece.isascii() and piece.isalpha():
-            return [piece.lower()]
-        return [word for word, _ in self.split(self.normalize(piece))]
+            return [piece]
+        if piece and max(piece) < _RARE:
+            return [word.encode().decode("latin-1").translate(_BYTE_LETTERS) for word in self.find_words(piece)]
+        return [word for word, _ in self.split(piece)]
 
-    def learn(self, pieces: Iterable[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces of text without white space."""
-        words = {piece: self.words(piece) for piece in pieces}
-        distinct = set(chain.from_iterable(words.values()))
+        words = [self.words(piece) for piece in self.normalize(" ".join(pieces)).split(" ")]
+        distinct = set(chain.from_iterable(words))
         # Long words take many rounds, so they don't hold up the others.
         short = [w for w in distinct if len(w) <= _SHORT]
         long = [w for w in distinct if len(w) > _SHORT]
         ids = dict(zip(chain(short, long), chain(self.merge(short), self.merge(long)), strict=True))
-        for piece, found in words.items():
-            self.remembered[piece] = b"".join(map(ids.__getitem__, found))
+        for piece, found in zip(pieces, words, strict=True):
+            self.remembered[piece] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
 
     def pieces(self, text: str) -> list[str]:
         for special in self.special:
@@ -132,7 +141,7 @@ class WordMerges:
         pieces = [self.pieces(text) for text in texts]
         if len(self.remembered) > _REMEMBERED:
             self.remembered = {text: self.remembered[text] for text in self.special}
-        new = set(chain.from_iterable(pieces)).difference(self.remembered)
+        new = list(set(chain.from_iterable(pieces)).difference(self.remembered))
         self.learn(new)
         found = [b"".join(map(self.remembered.__getitem__, p)) for p in pieces]
         for piece in new:
@@ -184,29 +193,39 @@ def encode(df: DataFrame, vocabulary: str | None = None, text: str = "text") ->
     return df.select(*map(_quoted, rest), _quoted(text)).mapInArrow(scan, schema)
 
 
+@lru_cache(maxsize=4)
+def tokens_by_id(vocabulary: str) -> pa.Array:
+    """The token of each id, null for ids that have none."""
+    parts = json.loads(vocabulary)
+    tokens = {i: token for token, i in parts["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"] for t in parts["added_tokens"]}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+
+
 def decode(df: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add `decoded`: the tokens of `ids` as the vocabulary writes them, with
-    a space between two.  Null ids give an empty text; ids outside the
-    vocabulary are left out."""
+    """Add `decoded`, the tokens of `ids` as the vocabulary writes them, with
+    a space between two, and `packed`, the ids as training files hold them:
+    little-endian 32-bit integers in a row.  Null ids give an empty text; ids
+    outside the vocabulary have no token."""
     held = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary or default_vocabulary()))
-    rest = [c for c in df.columns if c != "decoded"]
+    rest = [c for c in df.columns if c not in ("decoded", "packed")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(held.value)
-        tokens = pa.array([known.tokens.get(i) for i in range(known.size)], pa.string())
+        tokens = tokens_by_id(held.value)
         for batch in batches:
             for at in range(0, len(batch), _DECODED_ROWS):
                 part = batch.slice(at, _DECODED_ROWS)
-                ids = part.column("ids")
-                inside = pc.if_else(pc.and_(pc.greater_equal(ids.flatten(), 0), pc.less(ids.flatten(), known.size)),
-                                    ids.flatten(), None)
-                lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), tokens.take(inside))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), _joined(lists)],
-                                                 names=[*rest, "decoded"])
-
-    schema = T.StructType([*(df.schema[c] for c in rest), T.StructField("decoded", T.StringType())])
+                ids = part.column("ids").flatten().to_numpy(zero_copy_only=False).astype("<i4")
+                known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+                lengths = pc.fill_null(pc.list_value_length(part.column("ids")), 0).to_numpy(zero_copy_only=False)
+                ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                texts = _joined(pa.ListArray.from_arrays(pa.array(ends), tokens.take(known)))
+                packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), texts, packed],
+                                                 names=[*rest, "decoded", "packed"])
+
+    schema = T.StructType([*(df.schema[c] for c in rest), T.StructField("decoded", T.StringType()),
+                           T.StructField("packed", T.BinaryType())])
     return df.select(*map(_quoted, rest)).mapInArrow(scan, schema)
 
 
@@ -217,14 +236,5 @@ def _joined(lists: pa.ListArray) -> pa.Array:
     return pc.binary_join(lists, " ")
 
 
-@F.arrow_udf(T.StringType())
-def ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids, as little-endian 32-bit integers."""
-    from hashlib import sha256
-    values = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
-    return pa.array([sha256(v.tobytes()).hexdigest() for v in np.split(values, ends)[:len(ids)]], pa.string())
-
-
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
