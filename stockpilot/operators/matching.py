@@ -5,35 +5,37 @@ Matching is decided once per distinct product key, never per line: the key
 set is small next to the lines and free of the line-level skew.  The result
 is a key map (sku_key -> stock_key) joined back to the lines.
 
-Fuzzy candidates come from an equi-join on character tokens instead of all
-pairs.  A key's tokens are its characters numbered by occurrence ("a#1",
-"a#2", ...), so two keys share exactly sum_c min(count_a(c), count_b(c))
-tokens, an upper bound on their LCS.  A score >= t needs L >= t*n/200
-(n the summed length), hence that many shared tokens: a set-overlap join,
-solved by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) with
-tokens in global order of rarity.  Each key contributes only its rarest
-tokens, as many as the overlap bound at the shortest admissible partner
-length requires, and a pair is kept only at its first common token and
-only when the tokens after it can still reach the bound (the positional
-filter of Xiao et al., WWW 2008).  So every pair is emitted at most once
-and the filter never drops a pair that can reach the threshold.  A
-fixed-size character-count bound, the full token overlap, the length band
-and Spark's bounded Levenshtein then cut the candidates further before the
-exact LCS runs.
+A score of 85 allows edits (inserted and deleted characters) of 15 % of the
+two lengths together.  Candidates come from `segments`, which finds every
+partner within a share of edits, and costs far less for a small share.  So
+the closest partners are sought first, and only keys without one go on to
+the share that the threshold allows.  A partner found early is the best one:
+any better one has fewer edits and was found as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stockpilot.functions.text import product_key, token_sorted
-from stockpilot.operators.similarity import lcs_udf
-from stockpilot.session import written
+from stockpilot.operators import segments
+from stockpilot.operators.similarity import closest_two, lcs_udf
+from stockpilot.session import parallelism, written
 
 DEFAULT_THRESHOLD = 85.0
 
+# Partners from this score on are sought first; most misspelt keys have one.
+CLOSE_SCORE = 97.0
+
+# The approximate match compares keys that have this share in common.
+KEPT_SHARE = 0.4
+
+# Keys of either side that one task of the review compares.
+REVIEW_BLOCK = 8192
+
 STOCK_VALUE_COLUMNS = (
     "on_hand", "future_stock", "outbound", "inbound", "sales", "min_stock", "painted",
     "bottles", "unit_cost",
@@ -43,112 +45,10 @@ STOCK_LABEL_COLUMNS = ("brand", "model", "family")
 KEY_MATCH_SCHEMA = "order_key string, stock_key string, score double"
 
 
-def _min_overlap(n: Column, threshold: float) -> Column:
-    """Fewest shared characters (the LCS bound) a pair of summed length
-    `n` needs to reach the threshold."""
-    return F.ceil(n * F.lit(threshold / 200.0) - F.lit(1e-9))
-
-
-def _min_partner_len(length: Column, threshold: float) -> Column:
-    """Shortest partner length that can still reach the threshold."""
-    ratio = threshold / (200.0 - threshold)
-    return F.ceil(length * F.lit(ratio) - F.lit(1e-9))
-
-
 def _forms(keys: DataFrame, key_col: str) -> DataFrame:
     return keys.select(F.col(key_col).alias("key"), token_sorted(F.col(key_col)).alias("form"))
 
 
-def _char_tokens(forms: DataFrame) -> DataFrame:
-    """(form, tid): each character of a form, numbered by occurrence so the
-    multiset of characters becomes a set.  The token id packs the
-    character's UTF-8 bytes and its occurrence number into one long, so
-    equal tokens have equal ids on every executor without a lookup."""
-    chars = forms.select("form", F.posexplode(F.split(F.col("form"), "")).alias("pos", "ch"))
-    chars = chars.where(F.length("ch") > 0)
-    w = Window.partitionBy("form", "ch").orderBy("pos")
-    code = F.conv(F.hex("ch"), 16, 10).cast("long")
-    return chars.select("form", (code * F.lit(1 << 31) + F.row_number().over(w)).alias("tid"))
-
-
-# Characters with their own count in a form's count vector; the rest share
-# one last entry.
-COUNTED_CHARS = 31
-
-
-def _count_vector(forms: DataFrame) -> Column:
-    """Per form: how often each of the most frequent characters occurs, and
-    one last entry counting all other characters.  For two forms the sum of
-    element-wise minimums bounds their shared characters from above (the
-    last entry bounds the others together), so it is a safe, fixed-size
-    filter.  Only the top characters (at most COUNTED_CHARS rows) reach the
-    driver."""
-    chars = forms.select(F.explode(F.split("form", "")).alias("ch")).where(F.length("ch") > 0)
-    top = [r["ch"] for r in chars.groupBy("ch").count()
-           .orderBy(F.desc("count"), "ch").limit(COUNTED_CHARS).collect()]
-    form = F.col("form")
-    counts = [F.length(form) - F.length(F.replace(form, F.lit(c), F.lit(""))) for c in top]
-    if not counts:
-        return F.array(F.length(form))
-    rest = F.length(form) - sum(counts[1:], counts[0])
-    return F.array(*counts, rest)
-
-
-def _shared_bound(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0),
-                       lambda acc, x: acc + x)
-
-
-def _ordered_tokens(forms: DataFrame, threshold: float) -> DataFrame:
-    """Per form: its length, all token ids in global order (rarest first,
-    ties by id) and the length of the prefix that must share a token with
-    any partner reaching the threshold."""
-    tokens = _char_tokens(forms)
-    freq = tokens.groupBy("tid").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (tokens.join(freq, "tid")
-              .groupBy("form")
-              .agg(F.array_sort(F.collect_list(F.struct("df", "tid"))).alias("toks")))
-    length = F.length("form")
-    need = _min_overlap(length + _min_partner_len(length, threshold), threshold)
-    size = F.size("toks")
-    keep = F.least(F.greatest(size - need + 1, F.lit(0)), size)
-    return ranked.select("form", length.alias("len"),
-                         F.transform("toks", lambda t: t["tid"]).alias("toks"), keep.alias("plen"),
-                         _count_vector(forms).alias("cnt"))
-
-
-def _prefix_rows(side: DataFrame, ordered: DataFrame, tag: str) -> DataFrame:
-    """One row per prefix token of each form of `side`, with its position
-    in the form's order and the form's full token list."""
-    rows = side.select("form").distinct().join(ordered, "form")
-    rows = rows.select("form", "len", "toks", "cnt",
-                       F.posexplode(F.slice("toks", F.lit(1), F.col("plen"))).alias("pos", "tid"))
-    return rows.select(F.col("form").alias(f"{tag}form"), F.col("len").alias(f"{tag}len"),
-                       F.col("toks").alias(f"{tag}toks"), F.col("pos").alias(f"{tag}pos"),
-                       F.col("cnt").alias(f"{tag}cnt"), "tid")
-
-
-def fuzzy_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Distinct (lform, rform) pairs that may score >= threshold."""
-    forms = left.select("form").union(right.select("form")).distinct()
-    ordered = written(_ordered_tokens(forms, threshold), "form-tokens")
-    lp = _prefix_rows(left, ordered, "l")
-    rp = _prefix_rows(right, ordered, "r")
-    la, lb = F.col("llen"), F.col("rlen")
-    need = _min_overlap(la + lb, threshold)
-    ratio = (200.0 - threshold) / threshold
-    band = (F.least(la, lb) * F.lit(ratio) + F.lit(1e-9)) >= F.greatest(la, lb)
-    # Tokens from the first common one on bound what the pair can share.
-    room = F.lit(1) + F.least(F.size("ltoks") - F.col("lpos") - 1,
-                              F.size("rtoks") - F.col("rpos") - 1)
-    first_common = F.size(F.array_intersect(F.slice("ltoks", F.lit(1), F.col("lpos")),
-                                            F.slice("rtoks", F.lit(1), F.col("rpos")))) == 0
-    counts_ok = _shared_bound(F.col("lcnt"), F.col("rcnt")) >= need
-    pairs = lp.join(rp, "tid").where(band & (room >= need)).where(counts_ok).where(first_common)
-    overlap_ok = F.size(F.array_intersect("ltoks", "rtoks")) >= need
-    return pairs.where(overlap_ok).select("lform", "rform")
-
-
 def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
     """Exact score of candidate form pairs that pass the length band and
     the Levenshtein bound; only pairs at or above the threshold remain."""
@@ -166,25 +66,102 @@ def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("score") >= F.lit(threshold)).select("lform", "rform", "score")
 
 
+def _best_partners(right: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Per form, the stock key of the best-scoring pair, ties to the smaller key."""
+    best = F.min_by(F.struct("stock_key", "score"), F.struct(-F.col("score"), F.col("stock_key")))
+    return (score_pairs(pairs, threshold).join(right.withColumnRenamed("form", "rform"), "rform")
+            .groupBy("lform").agg(best.alias("b")).select(F.col("lform").alias("form"), "b.stock_key", "b.score"))
+
+
+def _forms_to_match(order_keys: DataFrame, stock_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    left = written(_forms(order_keys, "order_key").withColumnRenamed("key", "order_key"), "order-forms")
+    right = written(_forms(stock_keys, "stock_key").groupBy("form")
+                    .agg(F.min("key").alias("stock_key")), "stock-forms")
+    return left, right
+
+
+def _with_partners(left: DataFrame, found: DataFrame) -> DataFrame:
+    return left.join(found, "form", "left").select("order_key", "stock_key", "score")
+
+
 def fuzzy_match_keys(order_keys: DataFrame, stock_keys: DataFrame,
                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For each order key, the best-scoring stock key at or above the
     threshold (ties to the smaller stock key), else nulls.
 
     order_keys: column `order_key`; stock_keys: column `stock_key`."""
-    left = written(_forms(order_keys, "order_key").withColumnRenamed("key", "order_key"), "order-forms")
-    right = written(_forms(stock_keys, "stock_key").groupBy("form")
-                    .agg(F.min("key").alias("stock_key")), "stock-forms")
-    pairs = score_pairs(fuzzy_candidates(left, right, threshold), threshold)
-    best_per_form = (
-        pairs.join(right.withColumnRenamed("form", "rform"), "rform")
-        .groupBy("lform")
-        .agg(F.min_by(F.struct("stock_key", "score"),
-                      F.struct(-F.col("score"), F.col("stock_key"))).alias("b"))
-    )
-    return (left.join(best_per_form, left["form"] == best_per_form["lform"], "left")
-            .select("order_key", F.col("b.stock_key").alias("stock_key"),
-                    F.col("b.score").alias("score")))
+    left, right = _forms_to_match(order_keys, stock_keys)
+    open_forms, found = written(segments.signed(left.select("form").distinct()), "signed-forms"), []
+    partners = written(segments.signed(right.select("form")), "signed-forms")
+    for least in sorted({max(CLOSE_SCORE, threshold), threshold}, reverse=True):
+        pairs = segments.candidate_pairs(open_forms, partners, 1.0 - least / 100.0)
+        found.append(written(_best_partners(right, pairs, least), "form-partners"))
+        open_forms = open_forms.join(found[-1], "form", "left_anti")
+    return _with_partners(left, reduce(DataFrame.unionByName, found))
+
+
+def _without_two_words(forms: DataFrame, name: str) -> DataFrame:
+    """Each form with what is left of it without one or two of its words, if
+    that is at least KEPT_SHARE of it."""
+    words = F.split("form", " ")
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+    rest = F.flatten(F.transform(places, lambda a: F.transform(places, lambda b: F.array_join(
+        F.filter(words, lambda word, at: (at != a) & (at != b)), " "))))
+    rows = forms.select(F.col("form").alias(name), F.explode(F.array_distinct(rest)).alias("rest"))
+    return rows.where(F.length("rest") >= F.length(name) * F.lit(KEPT_SHARE))
+
+
+def fuzzy_match_keys_approx(order_keys: DataFrame, stock_keys: DataFrame,
+                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Like `fuzzy_match_keys` for very large catalogues, by one equi-join:
+    only keys that are equal but for two words are compared.  Every match
+    returned has its true score; partners that differ in more words, or in
+    words that make up most of a key, are missed."""
+    left, right = _forms_to_match(order_keys, stock_keys)
+    sizes = right.agg(F.max(F.length("form")).alias("most")).first()
+    ratio = (200.0 - threshold) / threshold
+    in_reach = F.length("form") <= F.lit((sizes["most"] or 0) * ratio + 1e-9)
+    lefts = left.where(in_reach).select("form").distinct()
+    la, lb = F.length("lform"), F.length("rform")
+    tasks = parallelism(left.sparkSession)
+    pairs = (_without_two_words(lefts.repartition(tasks, "form"), "lform")
+             .join(_without_two_words(right.repartition(tasks, "form"), "rform"), "rest")
+             .where(F.greatest(la, lb) <= F.least(la, lb) * F.lit(ratio) + F.lit(1e-9))
+             .select("lform", "rform").distinct())
+    return _with_partners(left, _best_partners(right, pairs, threshold))
+
+
+def match_review(order_keys: DataFrame, stock_keys: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Matched order keys with the choice of `fuzzy_match_keys` and the best
+    of all other stock keys, however low it scores; equal scores go to the
+    smaller stock key.
+
+    No threshold bounds the runner-up, so each matched key meets every stock
+    key.  Both sides are cut into blocks, and each pair of blocks is one
+    bounded task, in which upper bounds spare most exact comparisons."""
+    matched = written(_forms(fuzzy_match_keys(order_keys, stock_keys, threshold).where("stock_key IS NOT NULL")
+                             .select("order_key"), "order_key"), "matched-forms")
+    # Of keys that differ in word order only, two can be choice and runner-up.
+    by_form = (_forms(stock_keys, "stock_key").distinct().groupBy("form")
+               .agg(F.slice(F.array_sort(F.collect_set("key")), 1, 2).alias("keys")))
+    stock = written(by_form.select("form", F.explode("keys").alias("key")), "stock-forms")
+    tasks = parallelism(matched.sparkSession)
+    asked, held = matched.count(), stock.count()
+    rows = max(1, -(-asked // REVIEW_BLOCK), min(tasks, -(-asked // 256)))
+    columns = max(1, -(-held // REVIEW_BLOCK))
+
+    def placed(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    # An explicit number of partitions keeps small tables with much work apart.
+    left = placed(matched, "r", rows, "c", columns).repartition(tasks, "r", "c").groupBy("r", "c")
+    right = placed(stock, "c", columns, "r", rows).repartition(tasks, "r", "c").groupBy("r", "c")
+    found = left.cogroup(right).applyInArrow(closest_two, "order_key string, stock_key string, score double")
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "stock_key"))), 1, 2)
+    return found.groupBy("order_key").agg(best.alias("b")).select(
+        "order_key", F.get("b", F.lit(0))["stock_key"].alias("stock_key"), (-F.get("b", F.lit(0))["low"]).alias("score"),
+        F.get("b", F.lit(1))["stock_key"].alias("runner_up_key"), (-F.get("b", F.lit(1))["low"]).alias("runner_up_score"))
 
 
 def match_keys(order_keys: DataFrame, stock: DataFrame, threshold: float = DEFAULT_THRESHOLD,

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,3 +45,70 @@ def lcs_length(a: str, b: str) -> int:
 @F.pandas_udf(T.IntegerType())
 def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
+
+
+def _token_bits(forms: list[str]) -> np.ndarray:
+    """Characters of each form, numbered by occurrence, as bits of a row:
+    two rows share as many bits as the forms share characters."""
+    places: dict[tuple[str, int], int] = {}
+    held = []
+    for form in forms:
+        seen: dict[str, int] = {}
+        for ch in form:
+            seen[ch] = seen.get(ch, 0) + 1
+        held.append([places.setdefault((ch, k), len(places)) for ch, n in seen.items() for k in range(n)])
+    bits = np.zeros((len(forms), -(-max(1, len(places)) // 64) * 64), dtype=bool)
+    for row, tokens in enumerate(held):
+        bits[row, tokens] = True
+    return np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+
+def lcs_lengths(a: str, codes: np.ndarray, letters: dict[str, int]) -> np.ndarray:
+    """`lcs_length` of `a`, of 64 characters at most, with many strings at
+    once.  Each row of `codes` holds one, by the numbers in `letters`, with
+    -1 behind its end."""
+    masks = np.zeros(len(letters) + 1, dtype=np.uint64)
+    for i, ch in enumerate(a):
+        if ch in letters:
+            masks[letters[ch]] |= np.uint64(1 << i)
+    full = np.uint64((1 << len(a)) - 1)
+    v = np.full(len(codes), full)
+    for column in codes.T:
+        u = v & masks[column]
+        v = (v + u) | (v - u)
+    return len(a) - np.bitwise_count(v & full).astype(int)
+
+
+def closest_two(asked: pa.Table, stock: pa.Table) -> pa.Table:
+    """The two best-scoring stock keys of a block for each key asked for,
+    ties to the smaller key.  Stock keys are scored from the highest upper
+    bound down, until none left can be among the best two."""
+    stock = stock.sort_by("key")
+    keys, forms = stock["key"].to_pylist(), stock["form"].to_pylist()
+    queries = asked["form"].to_pylist()
+    out: list[tuple[str, str, float]] = []
+    if forms and queries:
+        letters = {ch: i for i, ch in enumerate(sorted(set("".join(forms))))}
+        sizes = np.array([len(f) for f in forms])
+        codes = np.full((len(forms), max(1, sizes.max())), -1)
+        for row, form in enumerate(forms):
+            codes[row, :len(form)] = [letters[ch] for ch in form]
+        bits = _token_bits(forms + queries)
+        for order_key, a, own in zip(asked["key"].to_pylist(), queries, bits[len(forms):]):
+            n = np.maximum(sizes + len(a), 1)
+            bound = 200.0 * np.bitwise_count(bits[:len(forms)] & own).sum(axis=1, dtype=int) / n
+            first = np.argsort(-bound, kind="stable")[:32]
+
+            def scores(rows: np.ndarray) -> np.ndarray:
+                if len(a) <= 64:
+                    return 200.0 * lcs_lengths(a, codes[rows], letters) / n[rows]
+                return np.array([200.0 * lcs_length(a, forms[r]) / n[r] for r in rows])
+
+            second = np.sort(scores(first))[-2:][0] if len(first) > 1 else 0.0
+            rows = np.flatnonzero(bound >= second)
+            found = scores(rows)
+            best = np.argsort(-found, kind="stable")[:2]
+            out += [(order_key, keys[rows[i]], float(found[i])) for i in best]
+    return pa.table({"order_key": pa.array([r[0] for r in out], pa.string()),
+                     "stock_key": pa.array([r[1] for r in out], pa.string()),
+                     "score": pa.array([r[2] for r in out], pa.float64())})

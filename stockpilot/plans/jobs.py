@@ -175,9 +175,18 @@ def match_products_fuzzy(spark: SparkSession, data_dir: str,
 
 def match_products_fuzzy_approx(spark: SparkSession, data_dir: str,
                                 cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fuzzy match for callers that would accept a few misses; the exact
-    match finds everything, so they get that."""
-    return match_products_fuzzy(spark, data_dir, cfg)
+    """Fuzzy match of keys that differ in one word; faster, may miss a few."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    return matching.fuzzy_match_keys_approx(_missed_keys(o, s),
+                                            s.select(F.col("sku_key").alias("stock_key")), cfg.threshold)
+
+
+def fuzzy_match_review(spark: SparkSession, data_dir: str,
+                       cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fuzzy-matched order keys with choice and runner-up, to check near-ties."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    return matching.match_review(_missed_keys(o, s), s.select(F.col("sku_key").alias("stock_key")),
+                                 cfg.threshold)
 
 
 def match_orders_to_stock(spark: SparkSession, data_dir: str,

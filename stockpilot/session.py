@@ -56,6 +56,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Partitions for small tables with much work on each row, which adaptive
+    execution would put into one task."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to a new table in the checkpoint folder and read
     back, for results that later steps use more than once."""

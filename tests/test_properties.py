@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockpilot.operators import matching, planning
+from stockpilot.operators import matching, planning, segments
 from stockpilot.operators.sequencing import blocked_running_scan
 from stockpilot.operators.similarity import lcs_length
 from stockpilot.plans import core
@@ -140,8 +140,7 @@ def test_csv_split_matches_csv_module(spark):
 
 
 def test_fuzzy_equals_brute_force_wide_alphabet(spark):
-    """More distinct characters than the count vector has own entries, so
-    the shared last entry decides part of the bound."""
+    """Many distinct characters, which share bits of the signature."""
     rnd = random.Random(11)
     alphabet = "abcdefghijklmnopqrstuvwxyz0123456789áéíóúãõçêâ-/"
     stock = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(3, 14)))
@@ -171,3 +170,66 @@ def test_fuzzy_equals_brute_force_on_landed_keys(spark, data_root):
         missed.select(F.col("sku_key").alias("order_key")), s)
     result = {r["order_key"]: (r["stock_key"], r["score"]) for r in got.collect()}
     assert result == _brute_force(orders, stock)
+
+
+def _keys(spark, column, keys):
+    return spark.createDataFrame([(k,) for k in keys], f"{column} string")
+
+
+def _spelt_wrong(rnd, keys):
+    """Keys with words moved and letters lost or doubled."""
+    out = set()
+    for key in keys:
+        words = key.split(" ")
+        rnd.shuffle(words)
+        text = list(" ".join(words))
+        for _ in range(rnd.randint(0, 4)):
+            at = rnd.randrange(len(text))
+            text[at:at + 1] = rnd.choice([[], [text[at]] * 2])
+        out.add("".join(text))
+    return out
+
+
+def test_review_equals_a_comparison_with_every_stock_key(spark, monkeypatch):
+    monkeypatch.setattr(matching, "REVIEW_BLOCK", 40)
+    rnd = random.Random(5)
+    words = ["shampoo", "hidratacao", "300ml", "oleo", "argan", "gel", "serum", "noturno", "1kg", "ação"]
+    stock = {" ".join(rnd.sample(words, rnd.randint(1, 5))) for _ in range(120)} | {"gel argan", "argan gel", "", "x" * 70}
+    orders = (_spelt_wrong(rnd, sorted(stock - {""})) | {"gel  argan", "zz", ""}) - stock
+    want = {}
+    for k in orders:
+        ranked = sorted((-similarity(token_sort(k), token_sort(s)), s) for s in stock)
+        if -ranked[0][0] >= 85:
+            (low, first), (next_low, second) = ranked[:2]
+            want[k] = (first, -low, second, -next_low)
+    got = matching.match_review(_keys(spark, "order_key", sorted(orders)), _keys(spark, "stock_key", sorted(stock))).collect()
+    assert {r["order_key"]: tuple(r)[1:] for r in got} == want
+    assert len(got) == len(want) > 50
+    alone = matching.match_review(_keys(spark, "order_key", ["argan ge"]), _keys(spark, "stock_key", ["argan gel"])).collect()
+    assert [tuple(r)[3:] for r in alone] == [(None, None)]
+    assert matching.match_review(_keys(spark, "order_key", ["a"]), _keys(spark, "stock_key", [])).collect() == []
+
+
+def test_approximate_match_is_true_and_nearly_complete(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    stock = core.consolidated_stock(spark, folder).select(F.col("sku_key").alias("stock_key"))
+    orders = core.order_lines(spark, folder).select(F.col("sku_key").alias("order_key")).distinct()
+    orders = orders.join(stock, orders["order_key"] == stock["stock_key"], "left_anti")
+    exact, near = ({r["order_key"]: (r["stock_key"], r["score"]) for r in match(orders, stock).collect()}
+                   for match in (matching.fuzzy_match_keys, matching.fuzzy_match_keys_approx))
+    assert near.keys() == exact.keys()
+    both = [k for k, v in near.items() if v[0] is not None]
+    for k in both:
+        assert near[k][1] == similarity(token_sort(k), token_sort(near[k][0])) >= 85
+    assert len(both) >= 0.99 * sum(v[0] is not None for v in exact.values())
+    assert sum(near[k] == exact[k] for k in both) >= 0.99 * len(both)
+
+
+def test_segments_find_every_pair_within_the_share(spark):
+    rnd = random.Random(9)
+    left = sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 16))) for _ in range(150)})
+    right = sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 16))) for _ in range(150)} | set(left[:20]))
+    tables = [segments.signed(_keys(spark, "form", forms)) for forms in (left, right)]
+    for share in (0.03, 0.15, 0.3):
+        found = {tuple(r) for r in segments.candidate_pairs(*tables, share).collect()}
+        assert {(a, b) for a in left for b in right if similarity(a, b) >= 100 * (1 - share) - 1e-9} <= found
