@@ -159,13 +159,30 @@ def allocation_report(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         F.col("short_units").alias("shortage"), F.col("alloc_fill_pct").alias("fill_pct"), "risk")
 
 
+def _by_stock_key(matched: DataFrame) -> DataFrame:
+    """Lines with the group that shares stock: the stock product for matched
+    lines, else the line's own key."""
+    return matched.withColumn(
+        "group_key", F.when(F.col("match_type").isin("exact", "fuzzy"), F.col("stock_key"))
+        .otherwise(F.col("sku_key")))
+
+
+def shippable_orders(matched: DataFrame, order_group: Column, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per order, whether all of it can leave when every unit of stock is
+    promised once, oldest line first.  All lines queue, contested or not; an
+    order that stays incomplete keeps what its lines were allocated."""
+    queued = _by_stock_key(matched).withColumn("contested", F.lit(True))
+    lines = allocate_fifo(queued, "group_key", block_rows).withColumn("order_group", order_group)
+    covered = F.col("_alloc") == F.col("qty")
+    return lines.groupBy("order_group").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(covered).alias("covered_lines"), F.sum("qty").alias("qty"),
+        F.sum("_alloc").alias("allocated"), F.every(covered).alias("complete"))
+
+
 def allocate_by_stock_key(matched: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """FIFO allocation where every spelling matched to one stock product
     shares that product's stock (group = stock_key, else the line's key)."""
-    grouped = matched.withColumn(
-        "group_key", F.when(F.col("match_type").isin("exact", "fuzzy"), F.col("stock_key"))
-        .otherwise(F.col("sku_key")))
-    flagged = flag_contention(grouped, "group_key")
+    flagged = flag_contention(_by_stock_key(matched), "group_key")
     a = allocate_fifo(flagged, "group_key", block_rows)
     return a.select("row_seq", "group_key", "queue_pos", F.col("qty_units").alias("qty"),
                     "available", "allocated", F.col("short_units").alias("shortage"),

@@ -389,6 +389,25 @@ def positions(df: DataFrame, order: list[Column]) -> DataFrame:
         "pos", (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
 
 
+def display_positions(lines: DataFrame) -> DataFrame:
+    """Place of every order line in the line list, and of every stage and
+    seller in the volume charts.
+
+    Orders follow each other by their first line (date, missing dates as
+    1970, then order id and row_seq) and keep their lines together: one
+    global sort by the order's first line, then by the line."""
+    place = F.struct(F.coalesce("order_date", F.lit(EPOCH).cast("date")).alias("day"), "order_id", "row_seq")
+    placed = lines.select("row_seq", "order_id", order_group().alias("order_group"), place.alias("place"))
+    first = placed.groupBy("order_group").agg(F.min("place").alias("first"))
+    ranked = positions(placed.join(first, "order_group"), [F.col("first"), F.col("place")])
+    found = ranked.select(F.lit("lines").alias("report"), F.col("row_seq").cast("string").alias("item"), "pos")
+    for column in ("stage", "seller"):
+        totals = lines.groupBy(F.col(column).alias("item")).agg(F.sum("qty").alias("qty"))
+        found = found.unionByName(positions(totals, [F.col("qty").desc(), F.col("item")])
+                                  .select(F.lit(column).alias("report"), "item", "pos"))
+    return found
+
+
 def customer_fill_report(lines: DataFrame) -> DataFrame:
     g = lines.groupBy("customer").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockpilot.functions.numbers import amount
 from stockpilot.functions.text import clean_text, product_key, sql_clean_text, sql_product_key
@@ -119,6 +120,32 @@ def distinct_stock_rows(raw: DataFrame) -> DataFrame:
     ).select("row_seq", "copies")
 
 
+def period_month(c: str = "period") -> Column:
+    """First day of the month that a period names: `2026-9`, `09/2026` or
+    `15/09/2026`.  Anything else, impossible dates included, gives null."""
+    parts = F.split(F.when(F.col(c).rlike("^[0-9]{4}-[0-9]{1,2}$"), F.concat(c, F.lit("-1")))
+                    .when(F.col(c).rlike("^[0-9]{1,2}/[0-9]{4}$"), F.regexp_replace(c, "(.+)/(.+)", "$2-$1-1"))
+                    .when(F.col(c).rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+                          F.regexp_replace(c, "(.+)/(.+)/(.+)", "$3-$2-$1")), "-")
+    iso = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
+    return F.trunc(iso.try_cast("date"), "month")
+
+
+def stock_movement(snapshots: DataFrame) -> DataFrame:
+    """Change of each product's balance in each company from one snapshot
+    month to the next that exists.  Of several rows of a month the greatest
+    balance counts, so repeats and other spellings never add up."""
+    monthly = (snapshots.withColumn("month", period_month()).where("month IS NOT NULL")
+               .groupBy("company", "sku_key", "month")
+               .agg(F.max("on_hand").alias("on_hand"), F.count(F.lit(1)).alias("snapshots")))
+    before = Window.partitionBy("company", "sku_key").orderBy("month")
+    return (monthly.withColumn("previous_month", F.lag("month").over(before))
+            .withColumn("previous_on_hand", F.lag("on_hand").over(before))
+            .where("previous_month IS NOT NULL")
+            .select("company", "sku_key", "month", "previous_month", "previous_on_hand", "on_hand",
+                    (F.col("on_hand") - F.col("previous_on_hand")).alias("change"), "snapshots"))
+
+
 def company_stock_position(latest: DataFrame) -> DataFrame:
     """Per holding company: products held at the latest period, total
     balance, products at or below zero and below zero."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpilot.functions.text import clean_text
-from stockpilot.operators import matching, orders, planning, quality, reports, sales, stock
+from stockpilot.operators import forecast, matching, orders, planning, quality, reports, sales, stock
 from stockpilot.plans import core
 from stockpilot.plans.core import DEFAULT_CONFIG, RunConfig
 from stockpilot.sinks import output_root, write_table
@@ -131,6 +131,16 @@ def company_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.company_stock_position(latest)
 
 
+def stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance changes between snapshot months, per product and company."""
+    return stock.stock_movement(stock.exclude_material_families(core.snapshots(spark, data_dir)))
+
+
+def forecast_sales(spark: SparkSession, data_dir: str, as_of: dt.date = core.DEFAULT_AS_OF) -> DataFrame:
+    """Expected sales of each product in the next three months."""
+    return forecast.forecast_sales(tables.read_sales_grid(spark, data_dir), as_of)
+
+
 def unpivot_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unpivot_monthly_sales(tables.read_sales_grid(spark, data_dir))
 
@@ -236,6 +246,13 @@ def allocate_by_stock_key(spark: SparkSession, data_dir: str,
     return planning.allocate_by_stock_key(core.match(o, s, cfg))
 
 
+def shippable_orders(spark: SparkSession, data_dir: str,
+                     cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Orders that can leave whole when no unit of stock is promised twice."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    return planning.shippable_orders(core.match(o, s, cfg), reports.order_group())
+
+
 def diagnose_bottlenecks(spark: SparkSession, data_dir: str,
                          cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     table = planning.diagnose_bottlenecks(_lines(spark, data_dir, cfg))
@@ -385,6 +402,11 @@ def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
                                 controlled_stock_coverage(spark, data_dir))
 
 
+def display_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display order of order lines, stages and sellers."""
+    return reports.display_positions(core.order_lines(spark, data_dir))
+
+
 def customer_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_fill_report(_lines(spark, data_dir))
 

@@ -75,15 +75,19 @@ def header_cells(lines: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.col("_name"), F.lit("_"), F.col("_k").cast("string"))).alias("name"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+# Headers that name the columns as the landed order table does.
+OWN_NAMES = {c: c for c in ORDER_TEXT_COLUMNS}
+
+
+def file_headers(lines: DataFrame, names: dict[str, str] = OWN_NAMES) -> DataFrame:
     """Per file: header field count and the position of every canonical
-    order column (exact name first, else the last name equal ignoring
-    case)."""
+    order column, which the headers call by `names` (exact name first, else
+    the last name equal ignoring case)."""
     cells = header_cells(lines)
     aggs = [F.count(F.lit(1)).alias("expected")]
     for c in ORDER_TEXT_COLUMNS:
-        aggs.append(F.min(F.when(F.col("name") == c, F.col("position"))).alias(f"_x_{c}"))
-        aggs.append(F.max(F.when(F.lower(F.col("name")) == c.lower(), F.col("position")))
+        aggs.append(F.min(F.when(F.col("name") == names[c], F.col("position"))).alias(f"_x_{c}"))
+        aggs.append(F.max(F.when(F.lower(F.col("name")) == names[c].lower(), F.col("position")))
                     .alias(f"_i_{c}"))
     per_file = cells.groupBy("file").agg(*aggs)
     return per_file.select("file", "expected", *[
@@ -108,10 +112,11 @@ def positioned_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     return scanned.select("file", "line_no", "line", F.col("pos").alias("row_seq"))
 
 
-def parsed_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def parsed_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                 names: dict[str, str] = OWN_NAMES) -> DataFrame:
     """Data lines (not the header, not empty) with their fields, field
     count and the file's header layout."""
-    headers = file_headers(distinct_lines(lines))
+    headers = file_headers(distinct_lines(lines), names)
     body = positioned_lines(lines, block_rows).where(
         (F.col("line_no") != 1) & (F.length("line") > 0))
     body = body.withColumn("fields", split_fields(F.col("line")))
@@ -126,14 +131,16 @@ def csv_rejected_lines(lines: DataFrame) -> DataFrame:
         F.col("expected").cast("int").alias("expected"), "line")
 
 
-def raw_orders_from_csv(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def raw_orders_from_csv(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                        names: dict[str, str] = OWN_NAMES) -> DataFrame:
     """Kept data lines as raw order rows (all text, canonical names)."""
-    p = parsed_lines(lines, block_rows).where(F.col("n_fields") <= F.col("expected"))
+    p = parsed_lines(lines, block_rows, names).where(F.col("n_fields") <= F.col("expected"))
     p = p.withColumn("_values", field_values(F.col("fields")))
     return p.select("row_seq", *[
         field_at(F.col("_values"), F.col(f"pos_{c}")).alias(c) for c in ORDER_TEXT_COLUMNS])
 
 
-def load_order_csv(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def load_order_csv(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                   names: dict[str, str] = OWN_NAMES) -> DataFrame:
     """Order lines from CSV exports, cleaned exactly like the sheet export."""
-    return clean_order_columns(raw_orders_from_csv(lines, block_rows)).where(F.col("qty") != 0)
+    return clean_order_columns(raw_orders_from_csv(lines, block_rows, names)).where(F.col("qty") != 0)
