@@ -7,6 +7,7 @@ stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -25,24 +26,33 @@ WHITESPACE_CHARS = [c for c in map(chr, range(0x110000)) if c.isspace()]
 WS_CLASS = "[" + _java_class_escape(WHITESPACE_CHARS) + "]"
 
 
-def _accent_table() -> tuple[str, str]:
-    """Single-character replacements equal to canonical decomposition minus
-    combining marks, for every precomposed character of the Basic
-    Multilingual Plane that reduces to one base character (Ç -> C, ã -> a,
-    Å -> A, ...).  Built from `unicodedata` rather than written out."""
-    src, dst = [], []
-    for cp in range(0x80, 0x10000):
+def _accent_tables() -> tuple[str, str, dict[str, str]]:
+    """Canonical decomposition without combining marks, for every composed
+    character but Korean syllables: single-character replacements (Ç -> C,
+    ã -> a) as two equally long texts, and the few that have several parts.
+    Built from `unicodedata` rather than written out."""
+    src, dst, several = [], [], {}
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
+        if unicodedata.decomposition(ch)[:1] in ("", "<"):
+            continue
         base = "".join(
             x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn"
         )
-        if base != ch and len(base) == 1:
+        if len(base) == 1:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+        elif base:
+            several[ch] = base
+    return "".join(src), "".join(dst), several
 
 
-ACCENT_SRC, ACCENT_DST = _accent_table()
+ACCENT_SRC, ACCENT_DST, SEVERAL_PARTS = _accent_tables()
+
+# Korean syllables are numbered by initial, vowel and final letter.
+SYLLABLES = ("\uac00", "\ud7a3")
+INITIALS, VOWELS, FINALS = ("".join(map(chr, range(first, first + n)))
+                            for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
 
 
 def col_or_lit(c: Column | str) -> Column:
@@ -63,10 +73,23 @@ def clean_text(c: Column | str) -> Column:
     return F.coalesce(trim_ws(c), F.lit(""))
 
 
+def _in_parts(ch: Column) -> Column:
+    """A character that is composed of several letters, as these letters."""
+    n = F.ascii(ch) - ord(SYLLABLES[0])
+    syllable = F.concat(F.substring(F.lit(INITIALS), F.floor(n / 588).cast("int") + 1, F.lit(1)),
+                        F.substring(F.lit(VOWELS), F.floor(n % 588 / 28).cast("int") + 1, F.lit(1)),
+                        F.when(n % 28 > 0, F.substring(F.lit(FINALS), n % 28, F.lit(1))).otherwise(""))
+    parts = F.create_map(*[F.lit(x) for pair in SEVERAL_PARTS.items() for x in pair])
+    return F.when(ch.between(*SYLLABLES), syllable).otherwise(F.coalesce(F.element_at(parts, ch), ch))
+
+
 def strip_accents(c: Column | str) -> Column:
-    """Remove accents: map precomposed letters to their base letter, then
+    """Remove accents: map composed letters to their base letters, then
     drop combining marks left by already-decomposed input."""
-    return F.regexp_replace(F.translate(col_or_lit(c), ACCENT_SRC, ACCENT_DST), r"\p{Mn}", "")
+    text = F.translate(col_or_lit(c), ACCENT_SRC, ACCENT_DST)
+    composed = "[" + _java_class_escape(list(SEVERAL_PARTS)) + "\\x{AC00}-\\x{D7A3}]"
+    text = F.when(text.rlike(composed), F.array_join(F.transform(F.split(text, ""), _in_parts), "")).otherwise(text)
+    return F.regexp_replace(text, r"\p{Mn}", "")
 
 
 def product_key(c: Column | str) -> Column:

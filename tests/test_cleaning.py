@@ -82,3 +82,12 @@ def test_python_float_rounding_agrees(spark):
 
 def test_dedupe_names():
     assert dedupe_names(["X", " X ", "X", None, ""]) == ["X", "X_1", "X_2", "", "_1"]
+
+
+def test_composed_and_decomposed_text_give_one_key(spark):
+    texts = [chr(cp) for cp in range(0x80, 0x30000)
+             if unicodedata.decomposition(chr(cp))[:1] not in ("", "<") or 0xAC00 <= cp <= 0xD7A3]
+    rows = [(" ".join(texts[i:i + 40]), unicodedata.normalize("NFD", " ".join(texts[i:i + 40]))) for i in range(0, len(texts), 40)]
+    keys = spark.createDataFrame([*rows, ("각 gel Ação", "각 gel Ação")], "a string, b string").select(
+        product_key("a").alias("a"), product_key("b").alias("b")).collect()
+    assert [r for r in keys if r["a"] != r["b"]] == []
