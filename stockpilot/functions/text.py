@@ -26,6 +26,12 @@ WHITESPACE_CHARS = [c for c in map(chr, range(0x110000)) if c.isspace()]
 WS_CLASS = "[" + _java_class_escape(WHITESPACE_CHARS) + "]"
 
 
+# Korean syllables are numbered by initial, vowel and final letter.
+SYLLABLES = ("\uac00", "\ud7a3")
+INITIALS, VOWELS, FINALS = ("".join(map(chr, range(first, first + n)))
+                            for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+
 def _accent_tables() -> tuple[str, str, dict[str, str]]:
     """Canonical decomposition without combining marks, for every composed
     character but Korean syllables: single-character replacements (Ç -> C,
@@ -34,11 +40,13 @@ def _accent_tables() -> tuple[str, str, dict[str, str]]:
     src, dst, several = [], [], {}
     for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
-        if unicodedata.decomposition(ch)[:1] in ("", "<"):
+        if SYLLABLES[0] <= ch <= SYLLABLES[1]:
             continue
         base = "".join(
             x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn"
         )
+        if base == ch:
+            continue
         if len(base) == 1:
             src.append(ch)
             dst.append(base)
@@ -49,12 +57,6 @@ def _accent_tables() -> tuple[str, str, dict[str, str]]:
 
 ACCENT_SRC, ACCENT_DST, SEVERAL_PARTS = _accent_tables()
 
-# Korean syllables are numbered by initial, vowel and final letter.
-SYLLABLES = ("\uac00", "\ud7a3")
-INITIALS, VOWELS, FINALS = ("".join(map(chr, range(first, first + n)))
-                            for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
-
-
 def col_or_lit(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -87,8 +89,9 @@ def strip_accents(c: Column | str) -> Column:
     """Remove accents: map composed letters to their base letters, then
     drop combining marks left by already-decomposed input."""
     text = F.translate(col_or_lit(c), ACCENT_SRC, ACCENT_DST)
-    composed = "[" + _java_class_escape(list(SEVERAL_PARTS)) + "\\x{AC00}-\\x{D7A3}]"
-    text = F.when(text.rlike(composed), F.array_join(F.transform(F.split(text, ""), _in_parts), "")).otherwise(text)
+    # Only scripts beyond the Latin, Greek and Cyrillic ones have such characters.
+    other_script = f"[{_java_class_escape([min(SEVERAL_PARTS)])}-\\x{{10FFFF}}]"
+    text = F.when(text.rlike(other_script), F.array_join(F.transform(F.split(text, ""), _in_parts), "")).otherwise(text)
     return F.regexp_replace(text, r"\p{Mn}", "")
 
 
