@@ -80,6 +80,14 @@ def test_runs_are_merged_and_batches_can_be_repeated(spark, texts, tmp_path):
     assert len(runs.log()) == len(line_runs.LineRuns(spark, str(tmp_path), fanout=2, buckets=2).log())
 
 
+def test_repeated_rows_lose_the_same_lines(spark, texts):
+    rows = [(1, "first common line\nonly here it is"), (2, "first common line\nanother text"), (2, "first common line\nanother text"),
+            (3, "a shared identity"), (3, "a line nobody else holds\nfirst common line")]
+    kept = sorted((r["doc_id"], r["text"], r["n_dropped"]) for r in line_runs.dedupe(texts(rows), 2).collect())
+    assert kept == [(1, "first common line\nonly here it is", 0), (2, "another text", 1), (2, "another text", 1),
+                    (3, "a line nobody else holds", 1), (3, "a shared identity", 0)]
+
+
 def test_token_ids_equal_those_of_the_tokenizer_library(spark, texts):
     lines = byte_pairs.read_vocabulary(byte_pairs.default_vocabulary())
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
