@@ -36,7 +36,8 @@ from stockpilot.llm import arrays
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-_REMEMBERED = 1 << 19
+# Worker processes serve later stages as well and keep what they remember.
+_REMEMBERED = 1 << 17
 _NEVER = 1 << 60
 _DECODED_ROWS = 256
 

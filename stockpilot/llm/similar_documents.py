@@ -66,7 +66,8 @@ def _needed(n, percent: int):
 
 def _scan_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document the size of its set, a hash of the whole set and its
-    first n-grams (a third, about)."""
+    first n-grams (a third, about).  These only serve as a filter, so half of
+    their bits are enough."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,22 +80,22 @@ def _scan_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
             place = np.arange(len(grams)) - np.repeat(begin, n)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(n), pa.array(whole),
-                 arrays.list_array(grams[place < np.repeat(first, n)].view(np.int64), first, pa.int64())],
+                 arrays.list_array(grams[place < np.repeat(first, n)].astype(np.uint32).view(np.int32), first, pa.int32())],
                 names=["doc_id", "n", "whole", "first"])
 
-    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, n long, whole long, first array<long>")
+    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, n long, whole long, first array<int>")
 
 
 def _with_company(sets: DataFrame, percent: int, log2_bits: int) -> DataFrame:
     """The sets of which enough first n-grams occur in other documents."""
     again = sets.select(F.explode("first").alias("gram")).groupBy("gram").count().where("count > 1")
-    held = sets.sparkSession.sparkContext.broadcast(hash_filter.build(again, "gram", log2_bits))
+    held = sets.sparkSession.sparkContext.broadcast(hash_filter.build(again.select(F.col("gram").cast("long")), "gram", log2_bits))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, n = batch.column("first"), batch.column("n").to_numpy()
             lengths = np.diff(grams.offsets.to_numpy())
-            passed = hash_filter.passes(held.value, grams.flatten().to_numpy())
+            passed = hash_filter.passes(held.value, grams.flatten().to_numpy().astype(np.int64))
             shared = np.bincount(np.repeat(np.arange(len(n)), lengths)[passed], minlength=len(n))
             yield batch.drop_columns(["first"]).filter(pa.array(shared >= 1 + _needed(n, percent) // 10))
 
@@ -148,8 +149,10 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
     sets = written(_scan_sets(documents, size, percent), "shingle-sets")
     different = written(sets.where("n > 0").groupBy("whole").agg(F.min("doc_id").alias("doc_id")), "different-sets")
     chosen = written(_with_company(sets, percent, log2_bits).join(different, ["whole", "doc_id"], "left_semi")
-                     .select("whole", "doc_id", "n").distinct(), "chosen-sets")
-    full = written(_full_sets(documents, chosen, size, log2_bits).select("whole", "n", "grams"), "full-sets")
+                     .select("whole", "doc_id", "n").distinct().withColumn("number", F.monotonically_increasing_id()), "chosen-sets")
+    # From here on a set goes by its number, which takes less room than a hash wherever it is shuffled.
+    full = written(_full_sets(documents, chosen, size, log2_bits)
+                   .select(F.col("number").alias("whole"), "n", "grams"), "full-sets")
 
     grams = full.select("whole", "n", F.explode("grams").alias("gram"))
     often = grams.groupBy("gram").count().where("count > 1")
@@ -203,10 +206,11 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
     rest = _compared(written(direct.unionAll(around).distinct(), "open-pairs"), parts)
     links = links.unionAll(rest.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
-    named = (different.join(components(links), F.col("whole") == F.col("node"), "left")
-             .select("whole", "doc_id", F.coalesce("component", "whole").alias("component")))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("whole", "component_id")
+    linked = (components(links).join(chosen, F.col("number") == F.col("node"))
+              .select("whole", "doc_id", "component"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = linked.join(least, "component").select("whole", "component_id")
+    named = different.join(linked, "whole", "left").select("whole", F.coalesce("component_id", "doc_id").alias("component_id"))
     own = F.col("n").alias("n_shingles")
     return (sets.where("n > 0").join(named, "whole").select("doc_id", own, "component_id")
             .unionAll(sets.where("n = 0").select("doc_id", own, F.col("doc_id").alias("component_id"))))

@@ -58,12 +58,30 @@ def _lengths(content: zstandard.ZstdCompressor, parts: list[bytes]) -> np.ndarra
     return np.fromiter((len(content.compress(p)) for p in parts), dtype=np.int64, count=len(parts))
 
 
-def _sample(texts: list[str], size: int, order: random.Random) -> bytes:
-    """Windows from all over the texts, `size` bytes in all."""
+@dataclass(frozen=True)
+class Bounds:
+    """How much text the dictionaries are learnt from.  Scoring reads every
+    text whole; these only bound the sample that one machine learns from."""
+    #: Labelled texts of each kind.
+    toxic_texts: int = 3000
+    ordinary_texts: int = 6000
+    #: Characters of a labelled text, from a place chosen by its hash.
+    text_chars: int = 50_000
+    #: Windows of a text that go into the content of a dictionary.
+    windows_of_text: int = 40
+    #: Bytes of text of either kind that snippets are compared with.
+    compared_bytes: int = 1 << 20
+    #: Snippets of toxic texts that are compared, for each half of the texts.
+    snippets: int = 60_000
+
+
+def _sample(texts: list[str], size: int, each: int, order: random.Random) -> bytes:
+    """Windows from all over the texts, at most `each` of a text and `size`
+    bytes in all."""
     parts: list[bytes] = []
     for text in texts:
         own = windows(text, WINDOW // 2)
-        parts += order.sample(own, min(40, len(own)))
+        parts += order.sample(own, min(each, len(own)))
     order.shuffle(parts)
     return b"".join(parts)[:size]
 
@@ -77,15 +95,15 @@ def _trained(parts: list[bytes], order: random.Random) -> bytes:
         return b"".join(order.sample(parts, len(parts)))[:TRAINED_BYTES]
 
 
-def _telling(texts: list[str], ordinary: list[str], order: random.Random) -> list[bytes]:
+def _telling(texts: list[str], ordinary: list[str], bounds: Bounds, order: random.Random) -> list[bytes]:
     """Snippets of toxic texts whose wording recurs in other toxic texts but
     not in ordinary ones.  Much longer repeats are copies and don't count."""
-    common, found = _compressor(_sample(ordinary, 1 << 20, order)), []
+    common, found = _compressor(_sample(ordinary, bounds.compared_bytes, bounds.windows_of_text, order)), []
     halves = texts[0::2], texts[1::2]
     for own, other in (halves, halves[::-1]):
-        toxic = _compressor(_sample(other, 1 << 20, order))
+        toxic = _compressor(_sample(other, bounds.compared_bytes, bounds.windows_of_text, order))
         parts = [p for t in own for p in windows(t, SNIPPET)]
-        parts = order.sample(parts, min(len(parts), 60_000))
+        parts = order.sample(parts, min(len(parts), bounds.snippets))
         gain = _lengths(common, parts) - _lengths(toxic, parts)
         found += [parts[i] for i in np.flatnonzero((gain >= 3) & (gain <= SNIPPET // 3))]
     return found
@@ -119,7 +137,7 @@ class ToxicityModel:
         return logistic.sigmoid(np.column_stack([x, np.ones(len(x))]) @ self.weights)
 
 
-def fit(toxic: list[str], ordinary: list[str], seed: int = 7) -> ToxicityModel:
+def fit(toxic: list[str], ordinary: list[str], bounds: Bounds = Bounds(), seed: int = 7) -> ToxicityModel:
     """Train both dictionaries on three quarters of the texts and calibrate
     on the rest.  With fewer than 8 different texts of either kind nothing
     tells toxic texts apart, so every score is about 0."""
@@ -132,8 +150,8 @@ def fit(toxic: list[str], ordinary: list[str], seed: int = 7) -> ToxicityModel:
     held_toxic, held_ordinary = toxic[::4], ordinary[::4]
     toxic = [t for i, t in enumerate(toxic) if i % 4]
     ordinary = [t for i, t in enumerate(ordinary) if i % 4]
-    common = _sample(ordinary, COMMON_BYTES, order)
-    telling = _telling(toxic, ordinary, order) or [p for t in toxic for p in windows(t, SNIPPET)]
+    common = _sample(ordinary, COMMON_BYTES, bounds.windows_of_text, order)
+    telling = _telling(toxic, ordinary, bounds, order) or [p for t in toxic for p in windows(t, SNIPPET)]
     usual = [p for t in ordinary for p in windows(t, SNIPPET)]
     usual = order.sample(usual, min(len(usual), len(telling)))
     special, plain = _trained(telling, order), _trained(usual, order)
@@ -145,16 +163,18 @@ def fit(toxic: list[str], ordinary: list[str], seed: int = 7) -> ToxicityModel:
     return ToxicityModel(model.toxic, model.ordinary, weights, centre, spread)
 
 
-def train(documents: DataFrame, labels: DataFrame, max_toxic: int = 3000, max_ordinary: int = 6000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, bounds: Bounds = Bounds()) -> ToxicityModel:
     """A model from `documents` (doc_id, text) and `labels` (doc_id, toxic).
 
-    The dictionaries come from at most `max_toxic` and `max_ordinary`
-    labelled texts, taken in the order of a hash of their ids.
+    The dictionaries come from a sample within `bounds`; labelled texts are
+    taken in the order of a hash of their ids.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     ids = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-           for value, most in ((1, max_toxic), (0, max_ordinary))]
-    rows = (documents.select("doc_id", "text").where("text IS NOT NULL")
+           for value, most in ((1, bounds.toxic_texts), (0, bounds.ordinary_texts))]
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - bounds.text_chars, F.lit(0)) + 1).cast("int") + 1
+    rows = (documents.select("doc_id", F.substring("text", start, F.lit(bounds.text_chars)).alias("text"))
+            .where("text IS NOT NULL")
             .join(F.broadcast(ids[0].unionAll(ids[1])), "doc_id").select("text", "toxic").collect())
     return fit([r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0])
 

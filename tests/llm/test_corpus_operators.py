@@ -282,3 +282,20 @@ def test_empty_tables_give_empty_results(spark, texts):
                byte_pairs.encode(docs), similar_documents.groups(docs, log2_bits=16), personal_data.find(docs),
                line_runs.dedupe(docs)]
     assert [r.count() for r in results] == [0] * 5
+
+
+def test_quality_without_labels_of_both_kinds_keeps_all(spark, texts):
+    docs = texts([*ODD, (1, "a plain sentence about soap")])
+    for rows in ([], [(1, 1)], [(1, 0), (95, 0)]):
+        model = quality.train(docs, spark.createDataFrame(rows, "doc_id long, quality int"))
+        assert {round(r["score"], 9) for r in quality.score(docs, model).collect()} == {0.7}
+
+
+def test_toxicity_learns_from_cuts_of_long_texts(spark, texts):
+    """Made-up texts, of which a cut is enough to learn from."""
+    order = random.Random(3)
+    rows = [(i, " ".join(order.choices(["vile", "grukk", "snarf"] if i % 2 else WORDS, k=400))) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows[:60]], "doc_id long, toxic int")
+    model = toxicity.train(texts(rows), labels, toxicity.Bounds(text_chars=600))
+    found = {r["doc_id"]: r["toxicity"] for r in toxicity.score(texts(rows), model).collect()}
+    assert all((found[i] >= 0.5) == (i % 2 == 1) for i in range(60, 80))
