@@ -124,11 +124,12 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, size: int, log2_bits: in
 def _compared(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """For pairs (a, b) the number of n-grams in common, counted for each
     fragment and summed, and those that only `a` has."""
-    one = parts.select(F.col("whole").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    other = parts.select(F.col("whole").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    return (pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
-            .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"),
-                 F.flatten(F.collect_list(F.array_except("grams_a", "grams_b"))).alias("beyond")))
+    one = parts.select(F.col("whole").alias("a"), F.col("n").alias("n_a"), F.col("fragments").alias("parts_a"))
+    other = parts.select(F.col("whole").alias("b"), F.col("n").alias("n_b"), F.col("fragments").alias("parts_b"))
+    overlaps = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    return pairs.join(one, "a").join(other, "b").select(
+        "a", "b", "n_a", "n_b", F.aggregate(overlaps, F.lit(0), lambda total, n: total + n).alias("common"),
+        F.flatten(F.zip_with("parts_a", "parts_b", F.array_except)).alias("beyond"))
 
 
 def _enough(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -161,9 +162,8 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
         grams.join(often, "gram").groupBy("whole", "n")
         .agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"), (F.sum("count") / F.sqrt("n")).alias("typical"))
         .withColumn("shared", F.size("grams")).where(F.col("shared") >= needed), "shared-shingles")
-    parts = (shared.select("whole", "n", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"),
-                           F.col("grams.gram").alias("all"))
-             .select("whole", "n", "fragment", F.expr(f"filter(all, g -> pmod(g, {FRAGMENTS}) = fragment)").alias("grams")))
+    parts = shared.select("whole", "n", F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda fragment: F.filter(
+        F.col("grams.gram"), lambda gram: F.pmod(gram, F.lit(FRAGMENTS)) == fragment)).alias("fragments"))
     buckets = written(
         shared.select("whole", "n", "shared", "typical",
                       F.explode(F.slice(F.col("grams.gram"), F.lit(1), F.col("shared") - needed + 1)).alias("gram")),
