@@ -69,7 +69,7 @@ def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of e-mail and IP addresses, card and phone numbers."""
+    """Places of e-mail and IP addresses, card and phone numbers, and secrets."""
     found = personal_data.find(_table(spark, data_dir, "documents"))
     names = F.array(*map(F.lit, personal_data.KINDS))
 
@@ -80,7 +80,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind: int):
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
 
-    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.WELL_FORMED)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 

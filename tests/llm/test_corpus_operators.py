@@ -181,6 +181,54 @@ def test_well_formed_personal_data_match_plain_patterns(texts):
     assert not found[90]["spans"] and not found[94]["spans"]
 
 
+def test_voting_finds_personal_data_that_no_fixed_pattern_covers(texts):
+    """All names, numbers and tokens are made up for this test."""
+    order = random.Random(5)
+
+    def digits(n):
+        return "".join(order.choices("0123456789", k=n))
+
+    def card():
+        body = "4" + digits(14)
+        return next(body + d for d in "0123456789" if personal_data.luhn(body + d))
+
+    def wrong_card():
+        number = card()
+        return number[:-1] + str((int(number[-1]) + 1) % 10)
+
+    personal = [
+        lambda: ("card", "paid with card ", ".".join(re.findall("....", card()))),
+        lambda: ("phone", "phone ", f"({digits(3)}) 555-01{digits(2)}"),
+        lambda: ("email", "write to ", f"ana.{digits(2)} (at) example (dot) org"),
+        lambda: ("secret", 'token = "', "".join(order.choices("0a1b2c3d4e5f", k=40)))]
+    harmless = [lambda: ("card", "parcel ", wrong_card()), lambda: ("phone", "since ", f"20{digits(2)}-10-12"),
+                lambda: ("secret", "see docs/", "reference-manual-of-2024/index")]
+    rows, wanted = [], set()
+    for i in range(400):
+        kind, lead, value = order.choice(personal if i % 2 else harmless)()
+        before = prose(order, 5) + " " + lead
+        rows.append((i, before + value + ('" ' if kind == "secret" else " ") + prose(order, 4)))
+        if i % 2:
+            wanted.add((i, kind, len(before), len(before) + len(value)))
+    rows += [(1000 + i, f"{prose(order, 4)} {card()} {prose(order, 4)}") for i in range(100)]
+    found = personal_data.find(texts(rows)).where("doc_id < 1000").collect()
+    assert not any(r["base"] for r in found)
+    spans = {(r["doc_id"], personal_data.KINDS[s["kind"]], s["start"], s["end"]) for r in found for s in r["spans"]}
+    assert len(spans & wanted) >= 0.95 * len(wanted)
+    assert len(spans - wanted) <= 0.05 * len(spans)
+
+
+def test_votes_reveal_how_reliable_each_labeler_is():
+    order = np.random.default_rng(4)
+    truth = order.random(20000) < 0.4
+    right = np.array([0.95, 0.85, 0.8, 0.7, 0.65])
+    said = np.where(order.random((20000, 5)) < right, truth[:, None], ~truth[:, None])
+    votes = np.where(order.random((20000, 5)) < 0.2, 1, 2 * said)
+    kinds, counts = np.unique(votes, axis=0, return_counts=True)
+    _, table = personal_data.reliabilities(kinds, counts.astype(float), np.zeros(len(kinds), bool), rounds=300)
+    assert np.abs(table[:, 1] - right).max() < 0.06 and np.abs(table[:, 0] - (1 - right)).max() < 0.06
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, texts):
     order = random.Random(2)
     plain = [prose(order, 80) for _ in range(160)]
