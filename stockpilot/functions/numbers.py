@@ -20,25 +20,45 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 MISSING_CELL_TEXTS = ("#VALUE!", "#N/A", "")
 
 
+def _plain(s: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")
+
+
 def _parse_plain(s: Column) -> Column:
-    s = F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")
+    s = _plain(s)
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double")).otherwise(F.lit(0.0))
 
 
+def _quantity_text(c: Column | str) -> Column:
+    return F.regexp_replace(F.coalesce(trim_ws(col_or_lit(c)), F.lit("")), r"\.+$", "")
+
+
+def _amount_text(c: Column | str) -> Column:
+    s = F.coalesce(trim_ws(col_or_lit(c)), F.lit(""))
+    return F.regexp_replace(F.regexp_replace(s, r"R\$", ""), " ", "")
+
+
+def is_quantity(c: Column | str) -> Column:
+    """Whether `quantity` reads a number, rather than giving 0 for other text."""
+    return _plain(_quantity_text(c)).rlike(PLAIN_NUMBER)
+
+
+def is_amount(c: Column | str) -> Column:
+    """Whether `amount` reads a number, rather than giving 0 for other text."""
+    return _plain(_amount_text(c)).rlike(PLAIN_NUMBER)
+
+
 def quantity(c: Column | str) -> Column:
     """Quantity mode: trim, drop trailing dots (`120.`), delete the other
     dots, comma to dot.  Spaces and currency are not removed, so `1 000`
     and `R$ 5` give 0.  Null or anything else gives 0."""
-    s = F.regexp_replace(F.coalesce(trim_ws(col_or_lit(c)), F.lit("")), r"\.+$", "")
-    return F.coalesce(_parse_plain(s), F.lit(0.0))
+    return F.coalesce(_parse_plain(_quantity_text(c)), F.lit(0.0))
 
 
 def amount(c: Column | str) -> Column:
     """Amount mode: trim, delete `R$` and every space, delete dots, comma to
     dot.  Errors (`#REF!`), blanks, `nan` and `inf` give 0."""
-    s = F.coalesce(trim_ws(col_or_lit(c)), F.lit(""))
-    s = F.regexp_replace(F.regexp_replace(s, r"R\$", ""), " ", "")
-    return F.coalesce(_parse_plain(s), F.lit(0.0))
+    return F.coalesce(_parse_plain(_amount_text(c)), F.lit(0.0))
 
 
 def amount_or_zero_if_missing(c: Column | str) -> Column:

@@ -149,3 +149,18 @@ def drop_empty_columns(raw: DataFrame, profile: DataFrame | None = None) -> Data
     profile = profile if profile is not None else column_profile(raw)
     kept = {r["column_name"] for r in profile.where("kept").select("column_name").collect()}
     return raw.select(*[c for c in raw.columns if c in kept])
+
+
+def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two cleaned exports, per order and product: new,
+    gone, or more or fewer units.  Lines have no lasting id, so their
+    quantities are summed; both exports are summed in one pass."""
+    none = F.lit(None).cast("double")
+    summed = (before.select("order_id", "sku_key", F.col("qty").alias("qty_before"), none.alias("qty"))
+              .unionByName(after.select("order_id", "sku_key", none.alias("qty_before"), "qty"))
+              .groupBy("order_id", "sku_key").agg(F.sum("qty_before").alias("qty_before"), F.sum("qty").alias("qty")))
+    more = F.col("qty") - F.col("qty_before")
+    change = (F.when(F.col("qty_before").isNull(), "new").when(F.col("qty").isNull(), "gone")
+              .when(more >= 0.001, "more").when(more <= -0.001, "less"))
+    return (summed.withColumn("change", change).where("change IS NOT NULL")
+            .select("order_id", "sku_key", "change", "qty_before", "qty"))

@@ -272,3 +272,11 @@ def controlled_coverage(controlled_stock: DataFrame) -> DataFrame:
                  round1_exact(safe_ratio(F.col("on_hand"), F.col("avg_6m")))
                  ).otherwise(F.lit(NO_SALES_COVERAGE))
     return controlled_stock.withColumn("coverage_months", cov).select(*CONTROLLED_COLUMNS)
+
+
+def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines whose status differs between two classifications of the same
+    order lines."""
+    earlier = before.select("row_seq", F.col("status").alias("status_before"), F.col("shortage").alias("shortage_before"))
+    return (after.join(earlier, "row_seq").where("status <> status_before")
+            .select("row_seq", "status_before", "status", "shortage_before", "shortage"))

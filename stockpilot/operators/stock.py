@@ -9,6 +9,8 @@ the snapshot rows never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -131,6 +133,12 @@ def period_month(c: str = "period") -> Column:
     return F.trunc(iso.try_cast("date"), "month")
 
 
+def before_month(raw: DataFrame, month: dt.date) -> DataFrame:
+    """Raw snapshot rows whose period names a month before `month`."""
+    return (raw.withColumn("_period", clean_text("period"))
+            .where(period_month("_period") < F.lit(month.replace(day=1))).drop("_period"))
+
+
 def stock_movement(snapshots: DataFrame) -> DataFrame:
     """Change of each product's balance in each company from one snapshot
     month to the next that exists.  Of several rows of a month the greatest

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpilot.functions.text import clean_text
-from stockpilot.operators import forecast, matching, orders, planning, quality, reports, sales, stock
+from stockpilot.operators import forecast, matching, orders, planning, quality, reports, sales, stock, supply
 from stockpilot.plans import core
 from stockpilot.plans.core import DEFAULT_CONFIG, RunConfig
 from stockpilot.sinks import output_root, write_table
@@ -253,6 +253,27 @@ def shippable_orders(spark: SparkSession, data_dir: str,
     return planning.shippable_orders(core.match(o, s, cfg), reports.order_group())
 
 
+def status_changes(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Lines that became pickable or got blocked by this month's stock figures."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    earlier = stock.before_month(tables.read_stock_snapshots(spark, data_dir), cfg.as_of)
+    return planning.status_changes(
+        core.classified_lines(o, stock.load_stock(earlier, cfg.material_terms), cfg), core.classified_lines(o, s, cfg))
+
+
+def production_plan(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Units of each product to fill, paint, await and buy."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    return supply.production_plan(core.match(o, s, cfg), s)
+
+
+def company_transfers(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Units to move between companies so that each can ship its own orders."""
+    o, s = _orders_and_stock(spark, data_dir, cfg)
+    latest = stock.latest_stock_snapshot(stock.exclude_material_families(core.snapshots(spark, data_dir), cfg.material_terms))
+    return supply.company_transfers(core.match(o, s, cfg), latest)
+
+
 def diagnose_bottlenecks(spark: SparkSession, data_dir: str,
                          cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     table = planning.diagnose_bottlenecks(_lines(spark, data_dir, cfg))
@@ -295,6 +316,12 @@ def data_quality_report(spark: SparkSession, data_dir: str,
     return _stored(spark, data_dir, "data_quality_report", table)
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled cells that cleaning turns into zero or no date."""
+    return quality.unreadable_cells(tables.read_order_lines(spark, data_dir), tables.read_stock_snapshots(spark, data_dir),
+                                    tables.read_sales_grid(spark, data_dir))
+
+
 def issue_digest(spark: SparkSession, data_dir: str,
                  cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     return quality.issue_digest(quality.data_quality_report(_lines(spark, data_dir, cfg),
