@@ -159,6 +159,19 @@ def test_fuzzy_equals_brute_force_wide_alphabet(spark):
     assert result == _brute_force(orders, stock)
 
 
+def test_distant_partners_need_no_table_of_short_segments(spark, monkeypatch):
+    """Segments for many edits are so short that most keys share one."""
+    shares, pairs = [], segments.candidate_pairs
+    monkeypatch.setattr(segments, "candidate_pairs", lambda a, b, share: shares.append(share) or pairs(a, b, share))
+    monkeypatch.setattr(matching, "REVIEW_BLOCK", 7)
+    rnd = random.Random(4)
+    stock = sorted({"".join(rnd.choices("abcdef ghé", k=rnd.randint(1, 150))).strip() or "a" for _ in range(60)})
+    orders = sorted({"".join(c for c in key if rnd.random() > 0.2) for key in stock} - set(stock))
+    got = matching.fuzzy_match_keys(_keys(spark, "order_key", orders), _keys(spark, "stock_key", stock))
+    assert {r["order_key"]: (r["stock_key"], r["score"]) for r in got.collect()} == _brute_force(orders, stock)
+    assert shares and max(shares) <= 0.03 + 1e-9
+
+
 def test_fuzzy_equals_brute_force_on_landed_keys(spark, data_root):
     folder = str(data_root / "sf0.001")
     o = core.order_lines(spark, folder).select("sku_key").distinct()
