@@ -238,6 +238,12 @@ def test_approximate_match_is_true_and_nearly_complete(spark, data_root):
     assert sum(near[k] == exact[k] for k in both) >= 0.99 * len(both)
 
 
+def test_approximate_match_finds_partners_that_differ_in_more_than_two_words(spark):
+    order, stock = "aloe vera creme denso facial noturno", "aloa vere crema denso facial noturno"
+    got = matching.fuzzy_match_keys_approx(_keys(spark, "order_key", [order]), _keys(spark, "stock_key", [stock])).collect()
+    assert [tuple(r) for r in got] == [(order, stock, similarity(order, stock))]
+
+
 def test_segments_find_every_pair_within_the_share(spark):
     rnd = random.Random(9)
     left = sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 16))) for _ in range(150)})
