@@ -244,6 +244,14 @@ def test_approximate_match_finds_partners_that_differ_in_more_than_two_words(spa
     assert [tuple(r) for r in got] == [(order, stock, similarity(order, stock))]
 
 
+def test_runner_up_bounds_hold_and_spare_comparisons(spark):
+    keys = ["argan gel 300ml", "argan oleo 300ml", "coco gel 300ml", "serum"]
+    matched = spark.createDataFrame([("arga gel 300ml", "arga gel 300ml", "argan gel 300ml")], "key string, form string, chosen string")
+    stock = spark.createDataFrame([(k, k) for k in keys], "form string, key string")
+    (bound,) = matching._runner_up_bounds(matched, stock).collect()
+    assert bound["least"] == max(similarity("arga gel 300ml", k) for k in keys[1:]) > 0
+
+
 def test_segments_find_every_pair_within_the_share(spark):
     rnd = random.Random(9)
     left = sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 16))) for _ in range(150)})
