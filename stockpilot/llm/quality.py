@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpilot.llm import arrays, logistic
+from stockpilot.llm.scratch import written
 
 #: Bytes counted together: letters by case, digits, spaces, line ends and
 #: beyond ASCII; every punctuation mark is counted on its own.
@@ -73,22 +74,15 @@ class QualityModel:
         return logistic.sigmoid(self.worth(x) - self.threshold + np.log(at_threshold / (1 - at_threshold)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs_each: int = 8, seed: int = 7) -> QualityModel:
-    """Learn from figures `x` of texts marked good or bad.  Every text takes
-    part in at least `pairs_each` pairs.  Without texts of both kinds all
-    worths are equal."""
-    centre, spread = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
+def _weights(scaled: np.ndarray, good: np.ndarray, pairs_each: int = 8, seed: int = 7) -> np.ndarray:
+    """Weights learnt from scaled figures of texts marked good or bad, some of
+    each.  Every text takes part in at least `pairs_each` pairs."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return QualityModel(np.zeros(x.shape[1]), centre, spread, 0.0)
     order = np.random.default_rng(seed)
     count = pairs_each * max(len(better), len(worse))
     first = better[order.permutation(count) % len(better)]
     second = worse[order.permutation(count) % len(worse)]
-    scaled = np.clip((x - centre) / spread, -6, 6)
-    weights = logistic.fit(scaled[first] - scaled[second], np.ones(count), penalty=5.0)
-    threshold = float(np.quantile(scaled @ weights, len(worse) / len(x)))
-    return QualityModel(weights, centre, spread, threshold)
+    return logistic.fit(scaled[first] - scaled[second], np.ones(count), penalty=5.0)
 
 
 def _with_figures(df: DataFrame) -> DataFrame:
@@ -104,18 +98,52 @@ def _with_figures(df: DataFrame) -> DataFrame:
     return df.mapInArrow(scan, schema)
 
 
-def train(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> QualityModel:
-    """A model from `documents` (doc_id, text) and `labels` (doc_id,
-    quality), fitted on at most `max_texts` labelled texts, taken in the
-    order of a hash of their ids.
-
-    Without labels of both kinds nothing tells texts apart: all of them score
-    exactly the threshold and so count as worth keeping."""
-    known = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    rows = _with_figures(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")).toPandas()
-    x = np.array(rows["figures"].tolist()) if len(rows) else figures(pa.array([""]))[:0]
-    return fit(x, rows["quality"].to_numpy() == 1)
+def train(documents: DataFrame, labels: DataFrame, group_texts: int = 20_000) -> QualityModel:
+    """A model from all of `documents` (doc_id, text) that `labels` (doc_id,
+    quality) marks.
+
+    Texts are compared within groups of about `group_texts`, each in a task of
+    its own, and the weights are the mean over the groups.  The threshold is a
+    quantile over all texts.  Without labels of both kinds nothing tells texts
+    apart: all of them score exactly the threshold and so count as worth
+    keeping."""
+    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
+    # Figures are much smaller than texts, so they are what a join may shuffle.
+    rows = written(_with_figures(documents.select("doc_id", "text")).join(known, "doc_id"), "labelled-figures")
+    width = figures(pa.array([""])).shape[1]
+    each = [F.get("figures", F.lit(i)) for i in range(width)]
+    texts, bad, *moments = rows.agg(F.count("*"), F.count_if(F.col("quality") == 0), *map(F.avg, each),
+                                    *map(F.stddev_pop, each)).first()
+    if bad in (0, texts):
+        return QualityModel(np.zeros(width), np.zeros(width), np.ones(width), 0.0)
+    plain = QualityModel(np.eye(width), np.array(moments[:width]), np.array(moments[width:]) + 1e-3, 0.0)
+
+    def learn(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+        good = group["quality"].to_numpy() == 1
+        if good.all() or not good.any():
+            return pa.table({"n": pa.array([], pa.int64()), "weights": pa.array([], pa.list_(pa.float64()))})
+        x = group["figures"].combine_chunks().flatten().to_numpy().reshape(len(good), width)
+        return pa.table({"n": [len(good)], "weights": [_weights(plain.worth(x), good)]})
+
+    groups = -(-texts // group_texts)
+    learnt = (rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+              .applyInArrow(learn, "n long, weights array<double>").toPandas().sort_values("n"))
+    if not len(learnt):
+        return QualityModel(np.zeros(width), plain.centre, plain.spread, 0.0)
+    weights = np.average(np.array(learnt["weights"].tolist()), axis=0, weights=learnt["n"])
+    model = QualityModel(weights, plain.centre, plain.spread, 0.0)
+
+    def worths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("figures").flatten().to_numpy().reshape(len(batch), width)
+            yield pa.RecordBatch.from_arrays([pa.array(model.worth(x))], names=["worth"])
+
+    # The worths on both sides of the quantile.
+    sides = [(bad - 0.5) / texts, (bad + 0.5) / texts]
+    below, above = (rows.select("figures").mapInArrow(worths, "worth double")
+                    .agg(F.percentile_approx("worth", sides, 1_000_000)).first()[0])
+    return QualityModel(weights, plain.centre, plain.spread, below + (above - below) * (1 - bad / texts))
 
 
 def score(documents: DataFrame, model: QualityModel, at_threshold: float = 0.7) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -332,6 +333,19 @@ def test_empty_tables_give_empty_results(spark, texts):
     assert [r.count() for r in results] == [0] * 5
 
 
+def test_quality_learns_from_every_group_of_texts(spark):
+    """Only one text in forty tells which mark good texts bear; all count."""
+    rows = [(i, ("plain words here " * (1 + i % 5)) + ("!" * 9 if i % 40 == 0 else ""), int(i % 40 == 0 or i % 2)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    whole, parts = (quality.train(docs, docs, group_texts=n) for n in (400, 100))
+    x = np.vstack([quality.figures(pa.array([text])) for _, text, _ in rows])
+    assert np.allclose(whole.centre, x.mean(axis=0)) and np.allclose(parts.centre, x.mean(axis=0))
+    good = np.array([mark for *_, mark in rows]) == 1
+    for model in (whole, parts):
+        assert np.isclose(model.threshold, np.quantile(model.worth(x), (~good).mean()))
+        assert model.worth(x)[::40].min() > np.delete(model.worth(x), np.s_[::40]).max()
+
+
 def test_quality_without_labels_of_both_kinds_keeps_all(spark, texts):
     docs = texts([*ODD, (1, "a plain sentence about soap")])
     for rows in ([], [(1, 1)], [(1, 0), (95, 0)]):
