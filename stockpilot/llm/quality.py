@@ -109,7 +109,8 @@ def train(documents: DataFrame, labels: DataFrame, group_texts: int = 20_000) ->
     keeping."""
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
     # Figures are much smaller than texts, so they are what a join may shuffle.
-    rows = written(_with_figures(documents.select("doc_id", "text")).join(known, "doc_id"), "labelled-figures")
+    rows = written(_with_figures(documents.select("doc_id", "text")).withColumn("row", F.monotonically_increasing_id())
+                   .join(known, "doc_id"), "labelled-figures")
     width = figures(pa.array([""])).shape[1]
     each = [F.get("figures", F.lit(i)) for i in range(width)]
     texts, bad, *moments = rows.agg(F.count("*"), F.count_if(F.col("quality") == 0), *map(F.avg, each),
@@ -119,7 +120,7 @@ def train(documents: DataFrame, labels: DataFrame, group_texts: int = 20_000) ->
     plain = QualityModel(np.eye(width), np.array(moments[:width]), np.array(moments[width:]) + 1e-3, 0.0)
 
     def learn(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+        group = group.sort_by([("row", "ascending"), ("quality", "ascending")])
         good = group["quality"].to_numpy() == 1
         if good.all() or not good.any():
             return pa.table({"n": pa.array([], pa.int64()), "weights": pa.array([], pa.list_(pa.float64()))})
