@@ -43,16 +43,21 @@ _DECODED_ROWS = 256
 
 
 class Remembered(dict):
-    """Results of `make` for short texts; emptied when it is full."""
+    """Results of `make` for short texts.  When half of the room is full, what
+    was not used since the last time is forgotten; frequent texts stay."""
 
     def __init__(self, make: Callable[[str], bytes]) -> None:
         super().__init__()
         self.make = make
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        made = self.make(text)
+        made = self.older.get(text)
+        if made is None:
+            made = self.make(text)
         if len(text) <= 64:
-            if len(self) >= _REMEMBERED:
+            if len(self) >= _REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[text] = made
         return made
@@ -68,9 +73,8 @@ class BytePairs:
         self.pieces = regex.compile(pattern).findall
         # The published pattern begins a piece at every space, except at one amid white space.
         self.uncut = regex.compile(r"\s (?!\S)" if pattern == SPLIT_PATTERN else "").search
-        self.by_piece = Remembered(
-            lambda piece: array("i", self.encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes())
-        self.by_word = Remembered(lambda word: self.encode_pieces(" " + word))
+        self.by_piece = Remembered(self.make_piece)
+        self.by_word = Remembered(self.make_word)
         self.fitting: dict[tuple[int, int], bool] = {}
         self.left: dict[int, list[tuple[int, int]]] = {}
         self.right: dict[int, list[tuple[int, int]]] = {}
@@ -80,6 +84,15 @@ class BytePairs:
             self.backwards.add_word(token[::-1].decode("latin-1"), rank)
         self.backwards.make_automaton()
 
+    def make_piece(self, piece: str) -> bytes:
+        return array("i", self.encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes()
+
+    def make_word(self, word: str) -> bytes:
+        """The ids of a word after a space.  Most are one piece, which need not
+        be remembered twice."""
+        pieces = self.pieces(" " + word)
+        return self.make_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.by_piece.__getitem__, pieces))
+
     def encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.by_piece.__getitem__, self.pieces(text)))
 

@@ -104,6 +104,16 @@ def test_token_ids_equal_those_of_the_tokenizer_library(spark, texts):
         assert bytes(r["decoded"]) == (given[r["doc_id"]] or "").encode()
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    made = Counter()
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED", 8)
+    remembered = byte_pairs.Remembered(lambda word: made.update([word]) or word.encode())
+    for i in range(100):
+        assert remembered["often"] == b"often" and remembered[f"rare {i}"] == f"rare {i}".encode()
+        assert len(remembered) + len(remembered.older) <= 8
+    assert made["often"] == 1
+
+
 def test_similar_documents_match_all_pairs(texts):
     rows = small_corpus(n=60)
     sets = {}
