@@ -17,7 +17,8 @@ Only pairs that can link are compared.
 5. What is still in different groups of a bucket is compared pairwise if the
    sizes allow a link.  Two sets with one centre can overlap in what both
    share with it, and beyond that only in n-grams the centre lacks; so far
-   copies are compared only if they have such n-grams in common.
+   copies are compared only if they have such n-grams in common, among the
+   rarest of these (prefix filter again).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpilot.llm import arrays, hash_filter
@@ -118,7 +119,7 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, size: int, log2_bits: in
 
     return (documents.select("doc_id", F.xxhash64("doc_id").alias("id"), "text")
             .mapInArrow(scan, f"doc_id {kind}, grams array<long>")
-            .join(chosen, "doc_id").where(F.size("grams") == F.col("n")).dropDuplicates(["whole"]))
+            .join(chosen, "doc_id").where(F.size("grams") == F.col("n")))
 
 
 def _compared(pairs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -137,6 +138,33 @@ def _enough(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return (100 + percent) * common >= percent * (n_a + n_b)
 
 
+def _around_centres(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with one centre, in different components, that can
+    link through n-grams the centre lacks.
+
+    Both sets of a link have a least number of these in common, so one is
+    among the rarest of each.  The smaller set's number is higher, as its
+    partner is no smaller; so fewer of its n-grams are looked up."""
+    holders, own = Window.partitionBy("centre", "gram"), Window.partitionBy("whole").orderBy("holders", "gram")
+    beyond = (placed.select("whole", "n", "component", "centre", "common", F.size("beyond").alias("outside"),
+                            F.explode("beyond").alias("gram"))
+              .withColumn("holders", F.count("*").over(holders)).withColumn("place", F.row_number().over(own))
+              .where("holders > 1"))
+
+    def first(overlap: Column) -> Column:
+        return F.col("place") <= F.col("outside") - (overlap - F.col("common")) + 1
+
+    beyond = written(beyond.where(first(F.ceil(F.col("n") * percent / 100 - 1e-9)))
+                     .withColumn("smaller", first(F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-9))), "beyond-centres")
+    a, b = beyond.where("smaller").alias("a"), beyond.alias("b")
+    most = F.least("a.common", "b.common") + F.least("a.outside", "b.outside")
+    return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.centre") == F.col("b.centre"))
+                   & (F.col("a.component") != F.col("b.component"))
+                   & (F.struct("a.n", "a.whole") < F.struct("b.n", "b.whole"))
+                   & _enough(most, F.col("a.n"), F.col("b.n"), percent))
+            .select(F.col("a.whole").alias("a"), F.col("b.whole").alias("b")).distinct())
+
+
 def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: int = 27) -> DataFrame:
     """Group `documents` (doc_id, text) by links: two texts link if
     100 * shared n-grams >= percent * all n-grams of both.
@@ -154,12 +182,16 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
     # From here on a set goes by its number, which takes less room than a hash wherever it is shuffled.
     full = written(_full_sets(documents, chosen, size, log2_bits)
                    .select(F.col("number").alias("whole"), "n", "grams"), "full-sets")
+    # Only rows that repeat a doc_id give a set twice; without them the long lists needn't be shuffled.
+    if full.count() > full.select("whole").distinct().count():
+        full = written(full.dropDuplicates(["whole"]), "full-sets")
 
-    grams = full.select("whole", "n", F.explode("grams").alias("gram"))
-    often = grams.groupBy("gram").count().where("count > 1")
+    # A window counts the sets of an n-gram in the one shuffle that also brings them together.
+    grams = (full.select("whole", "n", F.explode("grams").alias("gram"))
+             .withColumn("count", F.count("*").over(Window.partitionBy("gram"))).where("count > 1"))
     needed = F.floor((F.col("n") * percent + 99) / 100).cast("int")
     shared = written(
-        grams.join(often, "gram").groupBy("whole", "n")
+        grams.groupBy("whole", "n")
         .agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"), (F.sum("count") / F.sqrt("n")).alias("typical"))
         .withColumn("shared", F.size("grams")).where(F.col("shared") >= needed), "shared-shingles")
     parts = shared.select("whole", "n", F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)), lambda fragment: F.filter(
@@ -198,12 +230,7 @@ def groups(documents: DataFrame, size: int = 5, percent: int = 80, log2_bits: in
     pair = F.col("a.whole").alias("a"), F.col("b.whole").alias("b")
     direct = (open_buckets.alias("a").join(open_buckets.alias("b"), apart & _enough(least("shared"), *sizes)
                                            & (~together | _enough(least("common"), *sizes))).select(*pair))
-    beyond = placed.select("whole", "n", "component", "centre", "common", F.explode("beyond").alias("gram"))
-    around = (beyond.alias("a").join(beyond.alias("b"), apart & together)
-              .groupBy(*pair, F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"), least("common").alias("inner"))
-              .agg(F.count("*").alias("outer"))
-              .where(_enough(F.col("inner") + F.col("outer"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
-    rest = _compared(written(direct.unionAll(around).distinct(), "open-pairs"), parts)
+    rest = _compared(written(direct.unionAll(_around_centres(placed, percent)).distinct(), "open-pairs"), parts)
     links = links.unionAll(rest.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
     linked = (components(links).join(chosen, F.col("number") == F.col("node"))

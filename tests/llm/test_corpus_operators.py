@@ -371,3 +371,11 @@ def test_toxicity_learns_from_cuts_of_long_texts(spark, texts):
     model = toxicity.train(texts(rows), labels, toxicity.Bounds(text_chars=600))
     found = {r["doc_id"]: r["toxicity"] for r in toxicity.score(texts(rows), model).collect()}
     assert all((found[i] >= 0.5) == (i % 2 == 1) for i in range(60, 80))
+
+
+def test_sets_around_one_centre_meet_only_if_they_can_link(spark):
+    # All share one n-gram (0) that their centre lacks; only the last two share enough of them.
+    rows = [(i, 100, i, 999, 84, [0, *range(10 * i, 10 * i + 6)]) for i in range(1, 31)]
+    rows += [(i, 100, i, 999, 84, [0, *range(900, 906)]) for i in (31, 32)]
+    placed = spark.createDataFrame(rows, "whole long, n long, component long, centre long, common int, beyond array<long>")
+    assert [tuple(r) for r in similar_documents._around_centres(placed, 80).collect()] == [(31, 32)]
